@@ -150,8 +150,7 @@ def file_stats(lines: DataFrame) -> DataFrame:
     )
     distinct = (
         lines.select("path", F.explode(tokens("line", "whitespace")).alias("word"))
-        .groupBy("path", "word")
-        .agg()
+        .distinct()
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("distinct_tokens"))
     )
