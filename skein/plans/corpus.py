@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import lines as line_ops
+from skein.operators import models, similarity, sketches
 from skein.operators import words as word_ops
 from skein.sources.tables import corpus_lines
 
@@ -100,3 +101,34 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalized_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lines after Unicode folding and white-space collapsing, with copies."""
     return line_ops.normalized_distinct_lines(corpus_lines(spark, tables_dir))
+
+
+def similar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of files whose word sets have Jaccard similarity of at least 0.8 (exact)."""
+    return similarity.similar_pairs(similarity.file_word_sets(corpus_lines(spark, tables_dir)), 0.8)
+
+
+def duplicate_file_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of files linked by chains of Jaccard >= 0.8 word-set similarity."""
+    pairs = similarity.similar_pairs(similarity.file_word_sets(corpus_lines(spark, tables_dir)), 0.8)
+    return similarity.duplicate_clusters(pairs)
+
+
+def similar_files_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate file pairs found with MinHash LSH, with estimated Jaccard similarity."""
+    return similarity.similar_pairs_approx(similarity.file_word_sets(corpus_lines(spark, tables_dir)))
+
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct white-space tokens."""
+    return sketches.approx_distinct_words(corpus_lines(spark, tables_dir))
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens holding at least 0.1% of all tokens, counted within 0.01% by a Misra-Gries summary."""
+    return sketches.approx_top_words(corpus_lines(spark, tables_dir), 0.001, 0.0001)
+
+
+def topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LDA topic mixture and dominant topic of each file."""
+    return models.topic_mixtures(corpus_lines(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.operators import models
 from skein.operators import traffic as traffic_ops
 from skein.operators.records import (
     LENIENT,
@@ -147,3 +148,8 @@ def traffic_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct_rows = flow_log(spark, tables_dir).dropDuplicates(["path", "offset"])
     return traffic_ops.traffic_sessions(valid(parse_traffic_events(distinct_rows), LENIENT))
 
+
+
+def phone_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means usage segments of phones from volumes, activity hours and host variety."""
+    return models.phone_segments(_events(spark, tables_dir))
