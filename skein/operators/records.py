@@ -4,8 +4,9 @@ Every parser returns the input rows with typed columns and a ``reason`` column
 that is null for a valid line and names the defect otherwise.  ``valid`` then
 keeps the good rows, either failing the job on the first defect (``strict``) or
 leaving defective rows out (``lenient``); ``rejected`` returns the defective rows
-for a quarantine table.  The whole check is one projection, evaluated inside
-whole-stage code generation.
+for a quarantine table.  Parsing is one projection of built-in expressions;
+its results pass through :func:`settle` so every later filter reads computed
+columns.
 """
 
 from __future__ import annotations
@@ -33,6 +34,20 @@ AREA_PREFIXES = {"135": 0, "136": 1, "137": 2, "138": 3, "139": 4}
 OTHER_AREA = 5
 
 
+def settle(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pass ``columns`` through a one-row generator so each is computed once per row.
+
+    Catalyst pushes a filter below the projection that defines its columns and
+    substitutes their defining expressions into the condition; filters get no
+    common-subexpression elimination, so a validity check would re-run the
+    field-splitting regex for every reference.  A filter cannot move below a
+    generator whose output it reads, so columns produced by ``inline`` stay
+    computed values for every later filter and projection.
+    """
+    keep = [c for c in df.columns if c not in columns]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
+
+
 def valid(parsed: DataFrame, on_error: str = LENIENT) -> DataFrame:
     """Rows whose ``reason`` is null; in strict mode any other row fails the job."""
     if on_error == LENIENT:
@@ -76,7 +91,7 @@ def parse_traffic_log(
         .when(n < needed, F.lit("short"))
         .when(up.isNull() | down.isNull(), F.lit("bad_volume"))
     )
-    return lines.select(
+    parsed = lines.select(
         "*",
         field(fields, phone_field).alias("phone"),
         up.alias("up_flow"),
@@ -84,6 +99,7 @@ def parse_traffic_log(
         (up + down).alias("sum_flow"),
         reason.alias("reason"),
     )
+    return settle(parsed, ["phone", "up_flow", "down_flow", "sum_flow", "reason"])
 
 
 def area_of(phone: Column, prefixes: Mapping[str, int] = AREA_PREFIXES, other: int = OTHER_AREA) -> Column:
@@ -118,10 +134,8 @@ def parse_traffic_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(report_ms.isNull(), F.lit("bad_time"))
         .when(up.isNull() | down.isNull(), F.lit("bad_volume"))
     )
-    return lines.select(
-        "*",
+    derived = [
         report_ms.alias("report_ms"),
-        F.timestamp_millis(report_ms).alias("report_time"),
         field(fields, 1).alias("phone"),
         field(fields, 2).alias("access_point"),
         field(fields, 4).alias("host"),
@@ -130,7 +144,11 @@ def parse_traffic_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
         up.alias("up_flow"),
         down.alias("down_flow"),
         reason.alias("reason"),
-    )
+    ]
+    parsed = settle(lines.select("*", *derived), [
+        "report_ms", "phone", "access_point", "host", "category", "status", "up_flow", "down_flow", "reason"
+    ])
+    return parsed.withColumn("report_time", F.timestamp_millis("report_ms"))
 
 
 def http_status(status: Column) -> Column:
@@ -152,13 +170,15 @@ def parse_scores(lines: DataFrame, line_col: str = "line") -> DataFrame:
     reason = F.when(F.col(line_col).isNull() | (F.size(toks) < 2), F.lit("too_few_tokens")).when(
         score.isNull(), F.lit("bad_score")
     )
-    return lines.select("*", field(toks, 0).alias("name"), score.alias("score"), reason.alias("reason"))
+    parsed = lines.select("*", field(toks, 0).alias("name"), score.alias("score"), reason.alias("reason"))
+    return settle(parsed, ["name", "score", "reason"])
 
 
 def parse_integers(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The whole untrimmed line as a signed 32-bit decimal; adds ``value`` and ``reason`` (``bad_integer``)."""
     value = strict_int(F.col(line_col))
-    return lines.select("*", value.alias("value"), F.when(value.isNull(), F.lit("bad_integer")).alias("reason"))
+    parsed = lines.select("*", value.alias("value"), F.when(value.isNull(), F.lit("bad_integer")).alias("reason"))
+    return settle(parsed, ["value", "reason"])
 
 
 def parse_int_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -174,7 +194,8 @@ def parse_int_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     v = F.when(v_text.isNull(), F.lit(0)).otherwise(strict_int(v_text))
     blank = F.col(line_col).isNull() | (F.size(toks) == 0)
     reason = F.when(blank, F.lit(None).cast("string")).when(k.isNull() | v.isNull(), F.lit("bad_pair"))
-    return lines.select("*", k.alias("k"), v.alias("v"), blank.alias("blank"), reason.alias("reason"))
+    parsed = lines.select("*", k.alias("k"), v.alias("v"), blank.alias("blank"), reason.alias("reason"))
+    return settle(parsed, ["k", "v", "blank", "reason"])
 
 
 def pairs(parsed: DataFrame, on_error: str = LENIENT) -> DataFrame:
