@@ -15,8 +15,10 @@ every row through one task.  Here numbering is composed from distributed steps:
 5. Rows are expanded back into their copies; a row with very many copies is
    first cut into fixed-size chunks that are spread over tasks.
 
-Buckets are sized by distinct rows (``rows_per_bucket``), so every window task
-handles a bounded slice however large the input is.
+Buckets are sized by distinct rows (``rows_per_bucket``, at least two buckets),
+so every window task handles a bounded slice however large the input is, and
+the bucket offsets are a table of one row per bucket, broadcast with a size
+known on the driver.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 
 from skein.session import checkpoint_root
 
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 1_000_000
 EXPAND_CHUNK = 1 << 20
 
 
@@ -60,19 +62,16 @@ def weighted_positions(
     keyed = distinct_rows.withColumn("_bkey", bucket_key.cast("double")).checkpoint(eager=True)
 
     n_rows = keyed.count()
-    n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        cuts = keyed.approxQuantile("_bkey", probs, 1.0 / (4 * n_buckets))
-        splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
-        bucketed = (
-            Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket_d")
-            .transform(keyed)
-            .withColumn("_bucket", F.col("_bucket_d").cast("int"))
-            .drop("_bucket_d")
-        )
-    else:
-        bucketed = keyed.withColumn("_bucket", F.lit(0))
+    n_buckets = max(2, math.ceil(n_rows / rows_per_bucket))
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = keyed.approxQuantile("_bkey", probs, 1.0 / (4 * n_buckets)) if n_rows else [0.0]
+    splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
+    bucketed = (
+        Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket_d")
+        .transform(keyed)
+        .withColumn("_bucket", F.col("_bucket_d").cast("int"))
+        .drop("_bucket_d")
+    )
 
     totals = sorted(bucketed.groupBy("_bucket").agg(F.sum(w).alias("t")).collect(), key=lambda r: r["_bucket"])
     offsets, running = [], 0
@@ -97,10 +96,16 @@ def expand_positions(df: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """One row per position ``pos`` from ``pos_start`` to ``pos_end`` of every row.
 
     Rows spanning more than ``chunk`` positions are cut into chunks first and
-    the chunks spread round-robin, so no task expands one huge run alone.
+    the chunks spread round-robin, so no task expands one huge run alone.  The
+    input is checkpointed once, so finding such rows and expanding them do not
+    recompute the positions.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     span = F.col("pos_end") - F.col("pos_start")
     small = df.filter(span < chunk).withColumn("pos", F.explode(F.sequence("pos_start", "pos_end")))
+    if df.filter(span >= chunk).isEmpty():
+        return small.drop("pos_start", "pos_end")
     chunks = (
         df.filter(span >= chunk)
         .withColumn("_chunk", F.explode(F.sequence("pos_start", "pos_end", F.lit(chunk).cast("bigint"))))

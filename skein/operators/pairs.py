@@ -20,6 +20,8 @@ def _pair_positions(pairs: DataFrame) -> DataFrame:
     counted = collapse_copies(pairs.select("k", "v"), ["k", "v"])
     key = composite_key((F.col("k"), 32), (F.col("v"), 32))
     positioned, _ = weighted_positions(counted, [F.asc("k"), F.asc("v")], key)
+    # Read twice below (group starts, then the join back), so computed once.
+    positioned = positioned.checkpoint(eager=True)
     first = positioned.groupBy("k").agg(F.min("pos_start").alias("k_start"))
     return positioned.join(first, "k").select(
         "k",
