@@ -35,6 +35,24 @@ def subject_of(path) -> F.Column:
     return F.regexp_replace(base_name(path), r"\.txt\z", "")
 
 
+def term_of(path) -> F.Column:
+    """Term of a grade file: the folder holding it (``grades/<term>/<subject>.txt``)."""
+    return F.element_at(F.split(path, "/"), -2)
+
+
+def term_subject_averages(scores: DataFrame) -> DataFrame:
+    """``term, subject, students, grades, avg_score`` per term and subject."""
+    per_name = scores.groupBy(
+        term_of(F.col("path")).alias("term"), subject_of(F.col("path")).alias("subject"), "name"
+    ).agg(F.count("score").alias("c"), F.sum(F.col("score").cast("bigint")).alias("s"))
+    per_sheet = per_name.groupBy("term", "subject").agg(
+        F.count(F.lit(1)).alias("students"), F.sum("c").alias("grades"), F.sum("s").alias("total")
+    )
+    return per_sheet.select(
+        "term", "subject", "students", "grades", truncated_mean("total", "grades").alias("avg_score")
+    )
+
+
 def subject_averages(scores: DataFrame) -> DataFrame:
     """``subject, students, grades, avg_score`` per subject across terms.
 

@@ -38,6 +38,11 @@ def subject_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grade_ops.subject_averages(_scores(spark, tables_dir))
 
 
+def term_subject_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students, grades and truncated mean score per term and subject (one grade sheet)."""
+    return grade_ops.term_subject_averages(_scores(spark, tables_dir))
+
+
 def top_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten names with the highest truncated mean score."""
     return grade_ops.top_students(grade_ops.average_scores(_scores(spark, tables_dir)), 10)
