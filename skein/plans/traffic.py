@@ -36,9 +36,12 @@ def parse_traffic_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_flow_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine report of log lines the totals job cannot parse, one row per (path, offset)."""
-    distinct_rows = flow_log(spark, tables_dir).dropDuplicates(["path", "offset"])
-    return rejected(parse_traffic_log(distinct_rows))
+    """Quarantine report of log lines the totals job cannot parse, one row per (path, offset).
+
+    Rows equal in (path, offset) are copies of one line, so only the rejected
+    rows need deduplicating: the filter runs before the shuffle.
+    """
+    return rejected(parse_traffic_log(flow_log(spark, tables_dir))).dropDuplicates(["path", "offset"])
 
 
 def traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

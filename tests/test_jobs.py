@@ -169,3 +169,22 @@ def test_parse_traffic_log_table(spark, scratch):
     assert typed.count() == 4
     rejects = spark.read.parquet(str(scratch / "typed_rejects")).collect()
     assert [(r["reason"], r["line"]) for r in rejects] == [("short", "short\tline")]
+
+
+def test_command_line(scratch):
+    import os
+    import subprocess
+    import sys
+
+    folder = make_folder(scratch, WORDS)
+    out = scratch / "cli_out"
+    env = {**os.environ, "PYTHONPATH": str(Path(__file__).resolve().parents[1])}
+    done = subprocess.run(
+        [sys.executable, "-m", "skein", "word_count", folder, str(out), "--master", "local[2]"],
+        env=env,
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert read_output(out) == ["The\t1", "a\t1", "a,\t1", "a\U0001F600\t1", "spark\t2", "the\t2"]
