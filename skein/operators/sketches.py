@@ -25,7 +25,7 @@ from skein.operators.words import words
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_words(lines: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """``distinct_words``: HyperLogLog++ estimate of the distinct white-space tokens."""
     return words(lines, "whitespace").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
 

@@ -149,7 +149,7 @@ def heavy_phones(totals: DataFrame, q: float = 0.99) -> DataFrame:
     return totals.filter(F.col("sum_flow") >= F.lit(threshold)).select("phone", "up_flow", "down_flow", "sum_flow")
 
 
-def approx_distinct_phones_per_area(records_with_area: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_phones_per_area(records_with_area: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """``area, phones``: HyperLogLog++ estimate of distinct phones per area."""
     return records_with_area.groupBy("area").agg(F.approx_count_distinct("phone", rsd).alias("phones"))
 
