@@ -72,9 +72,8 @@ def read_landing(
         return reader.schema(schema).parquet(folder)
     if fmt == "text":
         raw = reader.text(folder)
-        return raw.select(
-            F.col("_metadata.file_path").alias("path"), F.lit(None).cast("bigint").alias("offset"), F.col("value").alias("line")
-        )
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        return raw.select(path.alias("path"), F.lit(None).cast("bigint").alias("offset"), F.col("value").alias("line"))
     raise ValueError(f"unknown landing format {fmt!r}")
 
 
