@@ -34,6 +34,9 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     t = Fraction(str(threshold))
     num, den = t.numerator, t.denominator
+    # The sets are read four times below (sizes, rarity, prefixes, verification).
+    checkpoint_root(sets.sparkSession)
+    sets = sets.checkpoint(eager=True)
     sizes = sets.groupBy("file").agg(F.count(F.lit(1)).alias("size"))
     rarity = sets.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     ranked = sets.join(rarity, "word").join(sizes, "file")
@@ -123,7 +126,10 @@ def similar_pairs_approx(
     equal the word sets up to rare hash collisions.
     """
     docs = sets.groupBy("file").agg(F.collect_set("word").alias("words"))
-    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True).transform(docs)
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True).transform(docs)
+    # Both sides of the self-join read the vectors: build them once.
+    checkpoint_root(sets.sparkSession)
+    vectors = hashed.select("file", "features").checkpoint(eager=True)
     model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=num_hash_tables, seed=seed).fit(vectors)
     joined = model.approxSimilarityJoin(vectors, vectors, 1.0 - min_jaccard, distCol="distance")
     return joined.filter(F.col("datasetA.file") < F.col("datasetB.file")).select(

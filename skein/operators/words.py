@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import base_name, tokens, utf16_length
 from skein.functions.unicode import fold_case, strip_edge_punctuation
+from skein.session import checkpoint_root
 
 
 def tokenize(lines: DataFrame, split: str = "whitespace", keep: Sequence[str] = ("path", "offset")) -> DataFrame:
@@ -120,7 +121,14 @@ def document_frequency(counts: DataFrame) -> DataFrame:
 
 
 def tf_idf(counts: DataFrame) -> DataFrame:
-    """``word, file, n, tf_idf`` with tf = n / tokens(file) and idf = ln(files / files holding word)."""
+    """``word, file, n, tf_idf`` with tf = n / tokens(file) and idf = ln(files / files holding word).
+
+    The counts feed three aggregates and a join, so they are materialized once
+    (a checkpoint, far smaller than the text) instead of re-tokenizing the
+    corpus for each use.
+    """
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     file_len = counts.groupBy("file").agg(F.sum("n").alias("file_tokens"))
     n_files = file_len.count()
     df_w = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
@@ -139,27 +147,29 @@ def index_search(counts: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 
 def file_stats(lines: DataFrame) -> DataFrame:
-    """Per ``path``: lines, blank lines, tokens, distinct tokens and the most tokens on one line."""
-    n_tok = F.when(F.col("line").isNull(), F.lit(0)).otherwise(F.size(tokens("line", "whitespace")))
-    per_line = lines.select("path", n_tok.alias("k"))
-    line_stats = per_line.groupBy("path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(F.col("k") == 0, 1).otherwise(0)).cast("bigint").alias("blank_lines"),
-        F.sum("k").cast("bigint").alias("tokens"),
-        F.max("k").cast("bigint").alias("max_line_tokens"),
+    """Per ``path``: lines, blank lines, tokens, distinct tokens and the most tokens on one line.
+
+    One scan: every line yields a marker row (``word`` null) carrying its token
+    count, plus one row per token.  A single ``(path, word)`` aggregate then
+    holds the per-line figures on the marker group and one group per distinct
+    token, and a small second aggregate per path combines them.
+    """
+    toks = F.coalesce(tokens("line", "whitespace"), F.array().cast("array<string>"))
+    k = F.size(toks)
+    rows = lines.select(
+        "path", k.alias("k"), F.explode(F.concat(F.array(F.lit(None).cast("string")), toks)).alias("word")
     )
-    distinct = (
-        lines.select("path", F.explode(tokens("line", "whitespace")).alias("word"))
-        .distinct()
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("distinct_tokens"))
+    marker = F.col("word").isNull()
+    groups = rows.groupBy("path", "word").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.sum(F.when(marker & (F.col("k") == 0), 1).otherwise(0)).alias("blank"),
+        F.sum(F.when(marker, F.col("k"))).alias("ktotal"),
+        F.max(F.when(marker, F.col("k"))).alias("kmax"),
     )
-    return line_stats.join(distinct, "path", "left").select(
-        "path",
-        "lines",
-        "blank_lines",
-        "tokens",
-        F.coalesce("distinct_tokens", F.lit(0)).cast("bigint").alias("distinct_tokens"),
-        "max_line_tokens",
+    return groups.groupBy("path").agg(
+        F.sum(F.when(marker, F.col("c"))).alias("lines"),
+        F.sum(F.when(marker, F.col("blank"))).cast("bigint").alias("blank_lines"),
+        F.coalesce(F.sum(F.when(marker, F.col("ktotal"))), F.lit(0)).cast("bigint").alias("tokens"),
+        F.count("word").alias("distinct_tokens"),
+        F.coalesce(F.max(F.when(marker, F.col("kmax"))), F.lit(0)).cast("bigint").alias("max_line_tokens"),
     )
-

@@ -10,8 +10,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_LINE_COLUMNS = ("path", "offset", "line")
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of parquet tables."""

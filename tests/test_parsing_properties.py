@@ -6,7 +6,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from skein.functions.parsing import fields_dropping_empty, fields_keeping_empty, strict_int, strict_long
 from skein.functions.text import space_tokens, utf16_length, whitespace_tokens
