@@ -220,7 +220,7 @@ def hourly_traffic_stream(
             "landed_at",
             F.greatest(F.max("group_max").over(earlier), F.lit(prev_max).cast("bigint")).alias("seen_max"),
         )
-        kept = events.join(F.broadcast(limits), "landed_at").filter(
+        kept = events.join(limits, "landed_at").filter(
             F.col("seen_max").isNull() | (F.col("report_ms") >= F.col("seen_max") - allowed_lateness_ms)
         )
         deltas = kept.groupBy("phone", utc_hour(F.col("report_ms")).alias("hour")).agg(
