@@ -279,26 +279,3 @@ def traffic_sessions(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
         F.sum("down").alias("down_flow"),
     ).drop("session")
 
-
-__all__ = [
-    "access_point_usage",
-    "approx_distinct_phones_per_area",
-    "approx_flow_quantiles",
-    "area_subtotals",
-    "category_traffic",
-    "heavy_phones",
-    "host_traffic",
-    "hourly_load",
-    "hourly_traffic",
-    "late_arrivals",
-    "phone_activity",
-    "phones_by_total",
-    "status_error_rates",
-    "top_phones_per_area",
-    "traffic_quantiles",
-    "traffic_sessions",
-    "traffic_sorted",
-    "traffic_totals",
-    "traffic_totals_by_area",
-    "usage_spikes",
-]
