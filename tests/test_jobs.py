@@ -63,7 +63,7 @@ def test_output_must_not_exist(spark, scratch):
 
 
 def test_distinct_lines(spark, scratch):
-    files = {"a.txt": "b 1\na 1\nb 1\n\n", "b.txt": "a 1\na 1 \nA 1"}
+    files = {"a.txt": "b 1\na 1\nb 1\n\n", "b.txt": "a 1\r\na 1 \nA 1"}
     out = jobs.distinct_lines(spark, make_folder(scratch, files), str(scratch / "out"))
     assert read_output(out) == ["", "A 1", "a 1", "a 1 ", "b 1"]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 import random
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skein.operators import ordering, pairs, similarity, sketches, traffic
-from skein.sources.text_files import read_lines
+from skein.sources.text_files import read_lines, read_lines_with_file
 
 
 # ----------------------------------------------------------------------------- reading text files
@@ -41,6 +42,15 @@ def test_offsets_across_split_blocks(spark, scratch):
     assert got == expected
 
 
+def test_file_names_are_decoded(spark, scratch):
+    folder = scratch / "in"
+    folder.mkdir()
+    for name in ("a b.txt", "c+d.txt", "e%41.txt"):
+        (folder / name).write_text("x\n", encoding="utf-8")
+    got = sorted(r["file"] for r in read_lines_with_file(spark, str(folder)).collect())
+    assert got == ["a b.txt", "c+d.txt", "e%41.txt"]
+
+
 # ----------------------------------------------------------------------------- global numbering
 
 
@@ -105,8 +115,6 @@ def test_traffic_sessions_gap_rule(spark):
         (r["phone"], r["lines"], r["down_flow"], r["session_end"] - r["session_start"])
         for r in traffic.traffic_sessions(df, gap).collect()
     )
-    import datetime as dt
-
     assert got == sorted(
         [
             ("p", 3, 30, dt.timedelta(milliseconds=2 * gap)),
