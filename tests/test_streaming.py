@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from skein.streaming import jobs
@@ -113,3 +118,19 @@ def test_hourly_traffic_drops_late_lines_and_closes_hours(spark, scratch):
         for r in jobs.read_hourly_traffic(spark, out, state).select(F.unix_millis("hour").alias("h"), "lines", "up_flow").collect()
     }
     assert final == {0: (1, 1), 2: (1, 2), 5: (1, 1)}
+
+
+def test_streaming_command_line(scratch):
+    landing = scratch / "landing"
+    landing.mkdir()
+    (landing / "a.txt").write_text("x y x\n", encoding="utf-8")
+    env = {**os.environ, "PYTHONPATH": str(Path(__file__).resolve().parents[1])}
+    args = [
+        sys.executable, "-m", "skein.streaming", "word_count_stream",
+        "--landing", str(landing), "--output", str(scratch / "counts"),
+        "--checkpoint", str(scratch / "cp"), "--format", "text", "--master", "local[2]",
+    ]
+    done = subprocess.run(args, env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    table = pq.read_table(str(scratch / "counts")).to_pydict()
+    assert dict(zip(table["word"], table["n"])) == {"x": 2, "y": 1}
