@@ -279,3 +279,32 @@ def traffic_sessions(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
         F.sum("down").alias("down_flow"),
     ).drop("session")
 
+
+
+# ----------------------------------------------------------------------------- loading quality
+
+
+def reloaded_files(lines: DataFrame) -> DataFrame:
+    """``path, rows, lines, extra_rows``: files holding more rows than distinct (path, offset) lines.
+
+    A file loaded twice shows every line twice.  Two plain aggregates:
+    ``(path, offset)`` copies, then per path.
+    """
+    per_line = lines.groupBy("path", "offset").agg(F.count(F.lit(1)).alias("c"))
+    per_file = per_line.groupBy("path").agg(F.sum("c").alias("rows"), F.count(F.lit(1)).alias("lines"))
+    return per_file.filter(F.col("rows") > F.col("lines")).select(
+        "path", "rows", "lines", (F.col("rows") - F.col("lines")).alias("extra_rows")
+    )
+
+
+def resent_lines(lines: DataFrame) -> DataFrame:
+    """``path, offset, line``: lines equal to the line just before them in the same file (sent twice in a row).
+
+    Rows equal in (path, offset) are copies, so they are merged first; the
+    previous line is then found with a window per file, whose size is bounded
+    by the file, not by the log.
+    """
+    distinct_rows = lines.select("path", "offset", "line").dropDuplicates(["path", "offset"])
+    previous = F.lag("line").over(Window.partitionBy("path").orderBy("offset"))
+    marked = distinct_rows.withColumn("previous", previous)
+    return marked.filter(F.col("line") == F.col("previous")).select("path", "offset", "line")

@@ -155,3 +155,13 @@ def traffic_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phone_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means usage segments of phones from volumes, activity hours and host variety."""
     return models.phone_segments(_events(spark, tables_dir))
+
+
+def reloaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log files whose rows occur more than once (loaded twice), with the extra rows."""
+    return traffic_ops.reloaded_files(flow_log(spark, tables_dir))
+
+
+def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines sent twice in a row: equal to the previous line of the same file."""
+    return traffic_ops.resent_lines(flow_log(spark, tables_dir))
