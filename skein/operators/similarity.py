@@ -23,7 +23,8 @@ from skein.session import checkpoint_root
 
 def file_word_sets(lines: DataFrame, split: str = "spaces") -> DataFrame:
     """``file, word``: the distinct tokens of each file (base names merge)."""
-    return lines.select(base_name("path").alias("file"), F.explode(tokens("line", split)).alias("word")).distinct()
+    per_line = lines.select(base_name("path").alias("file"), tokens("line", split).alias("t"))
+    return per_line.select("file", F.explode("t").alias("word")).distinct()
 
 
 def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:

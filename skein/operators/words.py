@@ -91,7 +91,8 @@ def bigram_counts(lines: DataFrame) -> DataFrame:
 
 def file_words(lines: DataFrame, split: str = "spaces") -> DataFrame:
     """``file, word`` per token occurrence, ``file`` being the base name of ``path``."""
-    return lines.select(base_name("path").alias("file"), F.explode(tokens("line", split)).alias("word"))
+    per_line = lines.select(base_name("path").alias("file"), tokens("line", split).alias("t"))
+    return per_line.select("file", F.explode("t").alias("word"))
 
 
 def term_file_counts(lines: DataFrame, split: str = "spaces") -> DataFrame:
@@ -155,9 +156,11 @@ def file_stats(lines: DataFrame) -> DataFrame:
     token, and a small second aggregate per path combines them.
     """
     toks = F.coalesce(tokens("line", "whitespace"), F.array().cast("array<string>"))
-    k = F.size(toks)
-    rows = lines.select(
-        "path", k.alias("k"), F.explode(F.concat(F.array(F.lit(None).cast("string")), toks)).alias("word")
+    # Token arrays and counts are computed before the explode: expressions beside a
+    # generator in one select are evaluated once per generated row.
+    per_line = lines.select("path", toks.alias("t")).select("path", F.size("t").alias("k"), "t")
+    rows = per_line.select(
+        "path", "k", F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col("t"))).alias("word")
     )
     marker = F.col("word").isNull()
     groups = rows.groupBy("path", "word").agg(
