@@ -23,7 +23,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from skein.operators.records import parse_traffic_events, parse_traffic_log, rejected
 from skein.operators.traffic import HOUR_MS, utc_hour
 from skein.operators.words import term_file_counts, words
-from skein.session import checkpoint_root
 from skein.sinks.tables import conform
 from skein.streaming.tables import latest_partition_before, read_if_exists, upsert_sums, write_batch_partition
 
@@ -207,10 +206,10 @@ def hourly_traffic_stream(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        checkpoint_root(session)
+        # Cached, not checkpointed: inputs are the batch's files and state versions older than this batch.
         events = parse_traffic_events(batch).filter(F.col("reason").isNull()).select(
             "landed_at", "phone", "report_ms", "up_flow", "down_flow"
-        ).checkpoint(eager=True)
+        ).persist()
         prev = latest_partition_before(session, frontier_path, "v", batch_id)
         prev_max = prev.first()["max_ms"] if prev is not None else None
 
@@ -230,7 +229,7 @@ def hourly_traffic_stream(
         pending = deltas if open_prev is None else open_prev.unionByName(deltas)
         combined = pending.groupBy("phone", "hour").agg(
             F.sum("lines").alias("lines"), F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow")
-        ).checkpoint(eager=True)
+        ).persist()
 
         batch_max = events.agg(F.max("report_ms")).first()[0]
         frontier = max([m for m in (prev_max, batch_max) if m is not None], default=None)
@@ -255,6 +254,8 @@ def hourly_traffic_stream(
             .partitionBy("v")
             .parquet(frontier_path)
         )
+        combined.unpersist()
+        events.unpersist()
 
     return _start(source.writeStream.foreachBatch(advance), checkpoint, trigger)
 
@@ -316,10 +317,11 @@ def inverted_index_merge(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        checkpoint_root(session)
-        fresh = _unseen_rows(session, batch, files_path, batch_id).checkpoint(eager=True)
+        # Read twice (counts, then the file list); a lost block is recomputed from the batch's files.
+        fresh = _unseen_rows(session, batch, files_path, batch_id).persist()
         upsert_sums(session, table, term_file_counts(fresh), ["word", "file"], ["n"], batch_id, buckets)
         _record_files(fresh, files_path, batch_id)
+        fresh.unpersist()
 
     return _start(source.writeStream.foreachBatch(merge), checkpoint, trigger)
 
@@ -350,12 +352,12 @@ def flow_ingest_incremental(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        checkpoint_root(session)
         fresh = _unseen_rows(session, batch, files_path, batch_id)
-        parsed = parse_traffic_log(fresh).checkpoint(eager=True)
+        parsed = parse_traffic_log(fresh).persist()
         write_batch_partition(conform(parsed.filter(F.col("reason").isNull()), FLOW_TABLE), table, batch_id)
         write_batch_partition(conform(rejected(parsed), REJECTS), rejects, batch_id)
         _record_files(parsed, files_path, batch_id)
+        parsed.unpersist()
 
     return _start(source.writeStream.foreachBatch(ingest), checkpoint, trigger)
 
