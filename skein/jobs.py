@@ -35,12 +35,21 @@ def _rejects_path(output: str, rejects: str | None) -> str:
 
 
 def _parsed_lines(
-    spark: SparkSession, input_dir: str, parse: Callable[[DataFrame], DataFrame], on_error: str, output: str, rejects: str | None
+    spark: SparkSession,
+    input_dir: str,
+    parse: Callable[[DataFrame], DataFrame],
+    on_error: str,
+    output: str,
+    rejects: str | None,
+    with_offset: bool = False,
+    with_landed_at: bool = False,
 ) -> DataFrame:
     """Parse the input lines; in lenient mode also write the malformed ones with path and offset."""
     if on_error not in (STRICT, LENIENT):
         raise ValueError(f"on_error must be {STRICT!r} or {LENIENT!r}")
-    lines = read_lines(spark, input_dir, with_offset=(on_error == LENIENT))
+    lines = read_lines(
+        spark, input_dir, with_offset=with_offset or on_error == LENIENT, with_landed_at=with_landed_at
+    )
     parsed = parse(lines)
     if on_error == LENIENT:
         write_table(records.rejected(parsed), _rejects_path(output, rejects), REJECTS)
@@ -148,9 +157,14 @@ def grouped_report(
 def parse_traffic_log(
     spark: SparkSession, input_dir: str, output: str, on_error: str = STRICT, rejects: str | None = None
 ) -> str:
-    """A typed parquet table of the log lines (``path, offset, phone, volumes, landed_at`` null)."""
-    recs = _parsed_lines(spark, input_dir, records.parse_traffic_log, on_error, output, rejects)
-    return write_table(recs.withColumn("landed_at", F.lit(None).cast("timestamp")), output, FLOW_TABLE)
+    """A typed parquet table of the log lines: ``path, offset, phone, volumes, landed_at``.
+
+    ``landed_at`` is the modification time of the line's file.
+    """
+    recs = _parsed_lines(
+        spark, input_dir, records.parse_traffic_log, on_error, output, rejects, with_offset=True, with_landed_at=True
+    )
+    return write_table(recs, output, FLOW_TABLE)
 
 
 JOBS: dict[str, Callable[..., str]] = {

@@ -40,29 +40,35 @@ def read_lines(
     *,
     with_path: bool = True,
     with_offset: bool = False,
+    with_landed_at: bool = False,
     recursive: bool = False,
 ) -> DataFrame:
-    """Scan text files into rows of ``line`` (plus ``path`` and ``offset`` on request).
+    """Scan text files into rows of ``line`` (plus ``path``, ``offset`` and ``landed_at`` on request).
 
     ``paths`` is a file, a folder or a list of them, on any file system Spark can
-    reach.  Folders are read flat unless ``recursive`` is set.
+    reach.  Folders are read flat unless ``recursive`` is set.  ``landed_at`` is
+    the file's modification time, i.e. when it landed in the folder.
     """
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     raw = reader.text(list(paths) if not isinstance(paths, str) else paths)
+    landed = [F.col("_metadata.file_modification_time").alias("landed_at")] if with_landed_at else []
     if not with_offset:
         cols = [_decoded(F.col("_metadata.file_path")).alias("path")] if with_path else []
-        return raw.select(*cols, F.col("value").alias("line"))
+        return raw.select(*cols, F.col("value").alias("line"), *landed)
 
     scanned = raw.select(
         _decoded(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
+        *landed,
     )
     local = scanned.mapInPandas(
         _running_offsets,
-        schema="path string, block_start bigint, line string, local_offset bigint",
+        schema="path string, block_start bigint, line string, "
+        + ("landed_at timestamp, " if with_landed_at else "")
+        + "local_offset bigint",
     )
     block_bytes = scanned.groupBy("path", "block_start").agg(
         F.sum(F.octet_length("line") + 1).alias("block_bytes")
@@ -74,7 +80,10 @@ def read_lines(
         F.coalesce(F.sum("block_bytes").over(earlier), F.lit(0)).alias("base_offset"),
     )
     return local.join(bases, ["path", "block_start"]).select(
-        "path", (F.col("base_offset") + F.col("local_offset")).alias("offset"), "line"
+        "path",
+        (F.col("base_offset") + F.col("local_offset")).alias("offset"),
+        "line",
+        *(["landed_at"] if with_landed_at else []),
     )
 
 

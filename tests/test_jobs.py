@@ -167,6 +167,7 @@ def test_parse_traffic_log_table(spark, scratch):
     typed = spark.read.parquet(out)
     assert typed.columns == ["path", "offset", "phone", "up_flow", "down_flow", "sum_flow", "landed_at"]
     assert typed.count() == 4
+    assert typed.filter("landed_at IS NULL OR offset IS NULL").count() == 0
     rejects = spark.read.parquet(str(scratch / "typed_rejects")).collect()
     assert [(r["reason"], r["line"]) for r in rejects] == [("short", "short\tline")]
 
