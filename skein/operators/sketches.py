@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.operators.words import words
+from skein.session import checkpoint_root
 
 # Python workers may not have this package on their path: ship these functions by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,13 +34,18 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.0075) -> DataFrame:
 def _misra_gries(capacity: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, int] = {}
+        seen = 0
         for pdf in batches:
+            seen += len(pdf)
             for word, c in pdf["word"].value_counts(sort=False).items():
                 counts[word] = counts.get(word, 0) + int(c)
             if len(counts) > 4 * capacity:
                 counts = _reduce(counts, capacity)
         counts = _reduce(counts, capacity)
-        yield pd.DataFrame({"word": list(counts.keys()), "n": pd.Series(list(counts.values()), dtype="int64")})
+        # One extra row with a null word carries the task's token count.
+        yield pd.DataFrame(
+            {"word": list(counts.keys()) + [None], "n": pd.Series(list(counts.values()) + [seen], dtype="int64")}
+        )
 
     return summarize
 
@@ -52,12 +58,17 @@ def _reduce(counts: dict[str, int], capacity: int) -> dict[str, int]:
     return {w: c - cut for w, c in counts.items() if c > cut}
 
 
-def heavy_hitters(tokens: DataFrame, capacity: int) -> DataFrame:
-    """``word, n``: Misra-Gries estimates, each at most ``T / (capacity + 1)`` below the true count."""
+def _summaries(tokens: DataFrame, capacity: int) -> DataFrame:
+    """Per-task Misra-Gries counters summed by word; the null word holds the total token count."""
     summaries = tokens.select("word").mapInPandas(_misra_gries(capacity), schema="word string, n bigint")
     return summaries.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def heavy_hitters(tokens: DataFrame, capacity: int) -> DataFrame:
+    """``word, n``: Misra-Gries estimates, each at most ``T / (capacity + 1)`` below the true count."""
+    return _summaries(tokens, capacity).filter(F.col("word").isNotNull())
+
+
 def approx_top_words(lines: DataFrame, report_share: float = 0.001, error_share: float = 0.0001) -> DataFrame:
     """``word, n``: tokens holding at least ``report_share`` of all tokens, counts within ``error_share``.
 
@@ -65,9 +76,10 @@ def approx_top_words(lines: DataFrame, report_share: float = 0.001, error_share:
     of the total, so no word at ``report_share`` is missed, and no word below
     ``report_share - error_share`` appears.
     """
-    toks = words(lines, "whitespace")
-    total = toks.count()
     capacity = int(1 / error_share)
-    estimates = heavy_hitters(toks, capacity)
-    floor = (report_share - error_share) * total
-    return estimates.filter(F.col("n") >= F.lit(floor))
+    # One pass over the tokens: the summaries (at most ``capacity`` rows per task) also carry the total.
+    checkpoint_root(lines.sparkSession)
+    summed = _summaries(words(lines, "whitespace"), capacity).checkpoint(eager=True)
+    total = summed.filter(F.col("word").isNull()).first()
+    floor = (report_share - error_share) * (total["n"] if total else 0)
+    return summed.filter(F.col("word").isNotNull() & (F.col("n") >= F.lit(floor)))
