@@ -8,7 +8,8 @@ every row through one task.  Here numbering is composed from distributed steps:
    value held by a third of all rows becomes one row).
 2. The distinct rows are checkpointed, so the three passes below see the same
    data, and cut into range buckets on a numeric key that never decreases along
-   the order, with cut points from ``approxQuantile``.
+   the order, with cut points from approximate quantiles (taken in the same
+   aggregate that counts the rows).
 3. Per-bucket totals (one row per bucket) become bucket offsets on the driver.
 4. A running sum of ``copies`` inside each bucket plus the bucket offset gives
    every distinct row its first and last position.
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from skein.session import checkpoint_root
 
 ROWS_PER_BUCKET = 1_000_000
+QUANTILE_GRID = 1024
 EXPAND_CHUNK = 1 << 20
 
 
@@ -61,10 +63,7 @@ def weighted_positions(
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
     keyed = distinct_rows.withColumn("_bkey", bucket_key.cast("double")).checkpoint(eager=True)
 
-    n_rows = keyed.count()
-    n_buckets = max(2, math.ceil(n_rows / rows_per_bucket))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = keyed.approxQuantile("_bkey", probs, 1.0 / (4 * n_buckets)) if n_rows else [0.0]
+    cuts, _ = _cut_points(keyed, rows_per_bucket)
     splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
     bucketed = (
         Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket_d")
@@ -92,6 +91,29 @@ def weighted_positions(
     return positioned, running
 
 
+def _cut_points(keyed: DataFrame, rows_per_bucket: int) -> tuple[list[float], int]:
+    """Range-bucket cut points on ``_bkey`` (at least two buckets) and the row count.
+
+    One aggregate returns the count and a grid of ``QUANTILE_GRID`` approximate
+    quantiles; the cut points are taken from that grid.  Only inputs needing
+    more buckets than the grid holds take a second, finer quantile pass.
+    """
+    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+    stats = keyed.agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_bkey", grid, 4 * QUANTILE_GRID).alias("q")
+    ).first()
+    n_rows = int(stats["n"])
+    if n_rows == 0:
+        return [0.0], 0
+    n_buckets = max(2, math.ceil(n_rows / rows_per_bucket))
+    if n_buckets <= QUANTILE_GRID:
+        cuts = [stats["q"][round(i * QUANTILE_GRID / n_buckets) - 1] for i in range(1, n_buckets)]
+    else:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        cuts = keyed.approxQuantile("_bkey", probs, 1.0 / (4 * n_buckets))
+    return cuts, n_rows
+
+
 def expand_positions(df: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """One row per position ``pos`` from ``pos_start`` to ``pos_end`` of every row.
 

@@ -223,3 +223,11 @@ def test_approx_flow_quantiles_rank_error(spark):
         lo = ordered.index(row[name]) + 1
         hi = n - ordered[::-1].index(row[name])
         assert lo - 0.001 * n <= target <= hi + 0.001 * n
+
+
+def test_number_rows_beyond_the_quantile_grid(spark):
+    values = [(i * 7919) % 3001 - 1500 for i in range(3001)] + [0] * 50
+    df = spark.createDataFrame([(v,) for v in values], "value int")
+    numbered = ordering.number_rows(df, ["value"], [F.asc("value")], F.col("value"), rows_per_bucket=2)
+    got = sorted((r["pos"], r["value"]) for r in numbered.collect())
+    assert got == list(enumerate(sorted(values), start=1))
