@@ -24,7 +24,7 @@ from skein.operators.records import parse_traffic_events, parse_traffic_log, rej
 from skein.operators.traffic import HOUR_MS, utc_hour
 from skein.operators.words import term_file_counts, words
 from skein.sinks.tables import conform
-from skein.streaming.tables import latest_partition_before, read_if_exists, upsert_sums, write_batch_partition
+from skein.streaming.tables import read_if_exists, read_slot, upsert_sums, write_batch_partition, write_slot
 
 RAW_LINES = StructType(
     [
@@ -197,9 +197,11 @@ def hourly_traffic_stream(
     ``landed_at`` values themselves, so the outcome does not depend on how
     files were grouped into micro-batches.  An hour closes once that frontier
     minus the allowance passes its end: any later line of that hour would be
-    dropped.  Open hours and the frontier are kept as versioned state under
-    ``state``, one version per batch, so a replayed batch recomputes from the
-    previous version.
+    dropped.  Open hours and the frontier are kept under ``state`` in two
+    alternating slots (batch id modulo 2), each row tagged with the batch that
+    wrote it: a batch reads the slot of the batch before it and writes the
+    other, so a replayed batch recomputes from the same input and storage stays
+    at two versions.
     """
     source = read_landing(spark, landing, FLOW_LINES, "parquet", max_files_per_trigger)
     open_path, frontier_path = f"{state}/open", f"{state}/frontier"
@@ -210,8 +212,9 @@ def hourly_traffic_stream(
         events = parse_traffic_events(batch).filter(F.col("reason").isNull()).select(
             "landed_at", "phone", "report_ms", "up_flow", "down_flow"
         ).persist()
-        prev = latest_partition_before(session, frontier_path, "v", batch_id)
-        prev_max = prev.first()["max_ms"] if prev is not None else None
+        prev = read_slot(session, frontier_path, batch_id - 1)
+        prev_row = prev.first() if prev is not None else None
+        prev_max = prev_row["max_ms"] if prev_row is not None else None
 
         per_landing = events.groupBy("landed_at").agg(F.max("report_ms").alias("group_max"))
         earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -225,7 +228,7 @@ def hourly_traffic_stream(
         deltas = kept.groupBy("phone", utc_hour(F.col("report_ms")).alias("hour")).agg(
             F.count(F.lit(1)).alias("lines"), F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow")
         )
-        open_prev = latest_partition_before(session, open_path, "v", batch_id)
+        open_prev = read_slot(session, open_path, batch_id - 1)
         pending = deltas if open_prev is None else open_prev.unionByName(deltas)
         combined = pending.groupBy("phone", "hour").agg(
             F.sum("lines").alias("lines"), F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow")
@@ -239,21 +242,8 @@ def hourly_traffic_stream(
         else:
             closed = F.lit(False)
         write_batch_partition(combined.filter(closed), output, batch_id)
-        (
-            combined.filter(~closed)
-            .withColumn("v", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("v")
-            .parquet(open_path)
-        )
-        (
-            session.createDataFrame([(frontier, batch_id)], "max_ms bigint, v bigint")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("v")
-            .parquet(frontier_path)
-        )
+        write_slot(combined.filter(~closed), open_path, batch_id)
+        write_slot(session.createDataFrame([(frontier,)], "max_ms bigint"), frontier_path, batch_id)
         combined.unpersist()
         events.unpersist()
 
@@ -266,10 +256,11 @@ def read_hourly_traffic(spark: SparkSession, output: str, state: str, include_op
     closed = read_if_exists(spark, output)
     parts = [closed.select(*cols)] if closed is not None else []
     if include_open:
-        table = read_if_exists(spark, f"{state}/open")
+        frontier = read_if_exists(spark, f"{state}/frontier")
+        newest = frontier.agg(F.max("v")).first()[0] if frontier is not None else None
+        table = read_slot(spark, f"{state}/open", newest) if newest is not None else None
         if table is not None:
-            newest = table.agg(F.max("v")).first()[0]
-            parts.append(table.filter(F.col("v") == newest).select(*cols))
+            parts.append(table.select(*cols))
     if not parts:
         return spark.createDataFrame([], "phone string, hour timestamp, lines bigint, up_flow bigint, down_flow bigint")
     out = parts[0]

@@ -8,7 +8,9 @@ failure adds nothing twice.
 
 Per-batch outputs (rejects, emitted rows) are written to ``batch=<id>``
 partitions with dynamic overwrite, which makes a replayed batch replace its own
-earlier attempt.
+earlier attempt.  State that only the next batch needs (open hours, the
+frontier) lives in two alternating slots, so it never grows with the number of
+batches.
 """
 
 from __future__ import annotations
@@ -93,12 +95,28 @@ def upsert_sums(
     )
 
 
-def latest_partition_before(spark: SparkSession, path: str, column: str, before: int) -> DataFrame | None:
-    """Rows of the newest ``column=<n>`` partition with ``n < before``, or None."""
+def write_slot(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's state to slot ``batch_id % 2`` of ``path``, each row tagged ``v = batch_id``.
+
+    Two slots are enough: a batch reads the state of the batch before it (the
+    other slot) and replaces its own.  A slot written with no rows keeps older
+    rows, which the ``v`` tag tells apart.
+    """
+    (
+        df.withColumn("v", F.lit(batch_id).cast("bigint"))
+        .withColumn("slot", F.lit(batch_id % 2))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("slot")
+        .parquet(path)
+    )
+
+
+def read_slot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The state written by batch ``batch_id`` with :func:`write_slot`, or None if there is none."""
+    if batch_id < 0:
+        return None
     table = read_if_exists(spark, path)
     if table is None:
         return None
-    newest = table.filter(F.col(column) < before).agg(F.max(column)).first()[0]
-    if newest is None:
-        return None
-    return table.filter(F.col(column) == newest).drop(column)
+    return table.filter((F.col("slot") == batch_id % 2) & (F.col("v") == batch_id)).drop("slot", "v")
