@@ -162,15 +162,53 @@ def test_traffic_sketches(spark, data_dir, folder):
         assert positions and min(abs(p - target) for p in positions) <= 0.001 * n
 
 
-@pytest.mark.parametrize("folder", ["sf0.01"])
-def test_models_cover_every_file_and_phone(spark, data_dir, folder):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_topic_mixtures_follow_word_sets(spark, data_dir, folder):
+    """Near-copies of a file get nearly its mixture; files in general get different mixtures."""
+    tables = str(data_dir / folder)
+    topics = {r["file"]: (r["topic"], r["weights"]) for r in corpus.topic_model(spark, tables).collect()}
+    assert set(topics) == set(word_sets(data_dir, folder))
+    for topic, weights in topics.values():
+        assert math.isclose(sum(weights), 1.0, rel_tol=1e-6)
+        assert weights[topic] == max(weights)
+
+    def l1(a, b):
+        return sum(abs(x - y) for x, y in zip(topics[a][1], topics[b][1]))
+
+    files = sorted(topics)
+    spread = [l1(a, b) for a, b in itertools.combinations(files, 2)]
+    near = [l1(r["file_a"], r["file_b"]) for r in corpus.similar_files(spark, tables).collect()]
+    assert sum(spread) / len(spread) > 0.3
+    assert near and max(near) < 0.25 * sum(spread) / len(spread)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_phone_segments_explain_most_variance(spark, data_dir, folder):
+    """Every phone gets a segment, and segments hold most of the spread of the standardized features."""
     tables = str(data_dir / folder)
-    topics = corpus.topic_model(spark, tables).collect()
-    assert len({r["file"] for r in topics}) == len(topics) > 0
-    for r in topics:
-        assert math.isclose(sum(r["weights"]), 1.0, rel_tol=1e-6)
-        assert r["weights"][r["topic"]] == max(r["weights"])
-    segments = traffic.phone_segments(spark, tables).collect()
+    seg = traffic.phone_segments(spark, tables).collect()
     phones = {r["phone"] for r in traffic.hourly_traffic(spark, tables).select("phone").distinct().collect()}
-    assert {r["phone"] for r in segments} == phones
-    assert len({r["segment"] for r in segments}) > 1
+    assert {r["phone"] for r in seg} == phones and len(seg) == len(phones)
+    feats = [
+        [
+            math.log1p(r["lines"]),
+            math.log1p(max(r["up_flow"], 0)),
+            math.log1p(max(r["down_flow"], 0)),
+            r["night_share"],
+            float(r["active_hours"]),
+            math.log1p(r["hosts"]),
+        ]
+        for r in seg
+    ]
+    cols = list(zip(*feats))
+    means = [sum(c) / len(c) for c in cols]
+    sds = [math.sqrt(sum((x - m) ** 2 for x in c) / max(len(c) - 1, 1)) or 1.0 for c, m in zip(cols, means)]
+    z = [[(x - m) / sd for x, m, sd in zip(row, means, sds)] for row in feats]
+    total = sum(sum(v * v for v in row) for row in z)
+    within = 0.0
+    for s_id in {r["segment"] for r in seg}:
+        members = [row for row, r in zip(z, seg) if r["segment"] == s_id]
+        centre = [sum(c) / len(members) for c in zip(*members)]
+        within += sum(sum((v - c) ** 2 for v, c in zip(row, centre)) for row in members)
+    assert len({r["segment"] for r in seg}) > 1
+    assert within / total < 0.6
