@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from skein import jobs
@@ -173,10 +177,6 @@ def test_parse_traffic_log_table(spark, scratch):
 
 
 def test_command_line(scratch):
-    import os
-    import subprocess
-    import sys
-
     folder = make_folder(scratch, WORDS)
     out = scratch / "cli_out"
     env = {**os.environ, "PYTHONPATH": str(Path(__file__).resolve().parents[1])}
@@ -189,3 +189,18 @@ def test_command_line(scratch):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert read_output(out) == ["The\t1", "a\t1", "a,\t1", "a\U0001F600\t1", "spark\t2", "the\t2"]
+
+
+def test_command_line_query(scratch, data_dir):
+    env = {**os.environ, "PYTHONPATH": str(Path(__file__).resolve().parents[1])}
+    out = scratch / "counts"
+    done = subprocess.run(
+        [sys.executable, "-m", "skein", "query", "word_count", str(data_dir / "sf0.001"), str(out), "--master", "local[2]"],
+        env=env,
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    table = pq.read_table(str(out))
+    assert table.column_names == ["word", "n"] and table.num_rows > 0
