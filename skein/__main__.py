@@ -34,6 +34,7 @@ def plan_names() -> list[str]:
 
 
 def run_query(argv: list[str]) -> int:
+    """``query <name> <tables> [<output>] [--explain]``: run one table query."""
     parser = argparse.ArgumentParser(prog="python -m skein query", description="Run a query over parquet tables.")
     parser.add_argument("name", choices=plan_names())
     parser.add_argument("tables", help="folder holding <table>.parquet")
@@ -55,6 +56,7 @@ def run_query(argv: list[str]) -> int:
 
 
 def run_job(argv: list[str]) -> int:
+    """``<job> <input> <output> [--lenient] [--rejects DIR]``: run one file-to-file job."""
     parser = argparse.ArgumentParser(prog="python -m skein", description="Run a file-to-file text job on Spark.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input", help="folder (or file) of text files to read")
@@ -77,6 +79,7 @@ def run_job(argv: list[str]) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Dispatch to a table query (first word ``query``) or a file-to-file job."""
     argv = list(sys.argv[1:] if argv is None else argv)
     if argv and argv[0] == "query":
         return run_query(argv[1:])

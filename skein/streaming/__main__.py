@@ -27,6 +27,7 @@ NEEDS = {
 
 
 def start(spark, args):
+    """Start the streaming job named by ``args.job`` with the given folders."""
     common = {"trigger": args.trigger, "max_files_per_trigger": args.max_files_per_trigger}
     if args.job == "word_count_stream":
         return jobs.word_count_stream(spark, args.landing, args.output, args.checkpoint, fmt=args.format, **common)
@@ -42,6 +43,7 @@ def start(spark, args):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job until it stops, and return its exit status."""
     parser = argparse.ArgumentParser(prog="python -m skein.streaming", description="Run an incremental job on Spark.")
     parser.add_argument("job", choices=sorted(NEEDS))
     parser.add_argument("--landing", required=True, help="folder that receives new files")
