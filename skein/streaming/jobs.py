@@ -131,13 +131,15 @@ def distinct_lines_stream(
 ) -> StreamingQuery:
     """Append each distinct non-null line to ``output`` the first time it arrives.
 
-    Streaming deduplication keeps every emitted line in the state store, and the
-    file sink commits each batch's files through its metadata log, so a line is
-    never written twice, across restarts included.
+    Streaming deduplication remembers every emitted line in the state store,
+    keyed by the SHA-256 digest of its UTF-8 bytes (32 bytes per line however
+    long the line is), and the file sink commits each batch's files through its
+    metadata log, so a line is never written twice, across restarts included.
     """
     _use_rocksdb_state(spark)
     lines = read_landing(spark, landing, RAW_LINES, fmt, max_files_per_trigger)
-    fresh = lines.select("line").filter(F.col("line").isNotNull()).dropDuplicates(["line"])
+    keyed = lines.filter(F.col("line").isNotNull()).select("line", F.sha2(F.col("line"), 256).alias("digest"))
+    fresh = keyed.dropDuplicates(["digest"]).select("line")
     writer = fresh.writeStream.format("parquet").outputMode("append").option("path", output)
     return _start(writer, checkpoint, trigger)
 
