@@ -13,7 +13,6 @@ Run them from Python, or from a shell::
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,10 +100,14 @@ def sort_numbered(
 
 
 def average_scores(
-    spark: SparkSession, input_dir: str, output_root: str, on_error: str = STRICT, rejects: str | None = None
+    spark: SparkSession, input_dir: str, output_prefix: str, on_error: str = STRICT, rejects: str | None = None
 ) -> str:
-    """``name<TAB>avg_score`` lines sorted by name, in ``<output_root>/<yyyyMMddHHmmss>``; returns that folder."""
-    output = os.path.join(output_root, run_stamp()) if "://" not in output_root else f"{output_root.rstrip('/')}/{run_stamp()}"
+    """``name<TAB>avg_score`` lines sorted by name, in ``<output_prefix><yyyyMMddHHmmss>``; returns that folder.
+
+    The run's time stamp is appended to the prefix as is: ``/out/avg`` gives
+    ``/out/avg20260309120000``, ``/out/avg/`` a folder inside ``/out/avg``.
+    """
+    output = f"{output_prefix}{run_stamp()}"
     scores = _parsed_lines(spark, input_dir, records.parse_scores, on_error, output, rejects)
     return write_sorted_tsv(grades.average_scores(scores), output, ["name", "avg_score"], ["name"])
 

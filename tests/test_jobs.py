@@ -102,9 +102,9 @@ def test_sort_numbered_lenient_writes_rejects(spark, scratch):
 
 def test_average_scores(spark, scratch):
     files = {"math.txt": "ann 90\nbo 61\ncy -3\n", "art.txt": "ann  85 extra\nbo 60\ncy -4\n"}
-    out = jobs.average_scores(spark, make_folder(scratch, files), str(scratch / "out"))
-    assert Path(out).parent == scratch / "out"
-    assert len(Path(out).name) == 14 and Path(out).name.isdigit()
+    out = jobs.average_scores(spark, make_folder(scratch, files), str(scratch / "avg"))
+    assert Path(out).parent == scratch
+    assert Path(out).name.startswith("avg") and len(Path(out).name) == 17 and Path(out).name[3:].isdigit()
     assert read_output(out) == ["ann\t87", "bo\t60", "cy\t-3"]
 
 
