@@ -132,3 +132,8 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """LDA topic mixture and dominant topic of each file."""
     return models.topic_mixtures(corpus_lines(spark, tables_dir))
+
+
+def topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten heaviest words of each learned topic."""
+    return models.topic_terms(corpus_lines(spark, tables_dir), 10)

@@ -212,3 +212,23 @@ def test_phone_segments_explain_most_variance(spark, data_dir, folder):
         within += sum(sum((v - c) ** 2 for v, c in zip(row, centre)) for row in members)
     assert len({r["segment"] for r in seg}) > 1
     assert within / total < 0.6
+
+
+def test_topic_terms_rank_words_of_the_corpus(spark, data_dir):
+    tables = str(data_dir / "sf0.01")
+    rows = corpus.topic_terms(spark, tables).collect()
+    vocabulary = {
+        strip_punct(t.lower())
+        for (line,) in table(data_dir, "sf0.01", "corpus_lines", "line")
+        for t in WS_TOKEN.findall(line or "")
+    }
+    by_topic = defaultdict(list)
+    for r in rows:
+        by_topic[r["topic"]].append((r["rank"], r["weight"], r["word"]))
+    assert len(by_topic) == 8
+    for terms in by_topic.values():
+        terms.sort()
+        assert [rank for rank, _, _ in terms] == list(range(1, 11))
+        weights = [w for _, w, _ in terms]
+        assert weights == sorted(weights, reverse=True)
+        assert all(word in vocabulary for _, _, word in terms)
