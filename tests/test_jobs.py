@@ -204,3 +204,12 @@ def test_command_line_query(scratch, data_dir):
     assert done.returncode == 0, done.stderr[-2000:]
     table = pq.read_table(str(out))
     assert table.column_names == ["word", "n"] and table.num_rows > 0
+
+
+@pytest.mark.parametrize("name", sorted(jobs.JOBS))
+def test_jobs_on_an_empty_file(spark, scratch, name):
+    folder = make_folder(scratch, {"empty.txt": ""})
+    out = jobs.JOBS[name](spark, folder, str(scratch / "out"))
+    assert Path(out).exists()
+    if name not in ("word_count_by_length", "traffic_totals_by_area", "parse_traffic_log"):
+        assert read_output(out) == []
