@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from skein.plans import corpus, grades, traffic
 
@@ -232,3 +233,33 @@ def test_topic_terms_rank_words_of_the_corpus(spark, data_dir):
         weights = [w for _, w, _ in terms]
         assert weights == sorted(weights, reverse=True)
         assert all(word in vocabulary for _, _, word in terms)
+
+
+@pytest.mark.parametrize(
+    "query, columns",
+    [
+        (traffic.hourly_traffic, ["phone", "hour", "lines"]),
+        (traffic.late_arrivals, ["day", "lines", "late_lines"]),
+        (traffic.phone_activity, ["phone", "first_seen", "active_days"]),
+        (traffic.usage_spikes, ["phone", "day"]),
+    ],
+)
+def test_time_results_do_not_depend_on_the_session_zone(spark, data_dir, query, columns):
+    def instants(df):
+        cols = [
+            F.unix_micros(F.col(c)).alias(c) if dict(df.dtypes)[c] == "timestamp"
+            else F.date_diff(F.col(c), F.lit("1970-01-01")).alias(c) if dict(df.dtypes)[c] == "date"
+            else F.col(c)
+            for c in columns
+        ]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    tables = str(data_dir / "sf0.01")
+    before = instants(query(spark, tables))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = instants(query(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
