@@ -27,6 +27,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -44,26 +45,34 @@ def collapse_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+class Positions(NamedTuple):
+    """Rows with ``pos_start``/``pos_end``, the total weight, and the largest weight of one row."""
+
+    frame: DataFrame
+    total: int
+    max_weight: int
+
+
 def weighted_positions(
     distinct_rows: DataFrame,
     order_by: Sequence[Column],
     bucket_key: Column,
     weight: str | None = "copies",
     rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> tuple[DataFrame, int]:
+) -> Positions:
     """Add ``pos_start`` and ``pos_end``: the first and last 1-based position of each row in order.
 
     ``distinct_rows`` must hold no two rows tied on ``order_by``; each row stands
     for ``weight`` consecutive positions (1 when ``weight`` is None).
     ``bucket_key`` is a numeric expression that never decreases along
-    ``order_by``.  Returns the frame and the total weight.
+    ``order_by``.  Returns the frame, the total weight and the largest weight.
     """
     spark = distinct_rows.sparkSession
     checkpoint_root(spark)
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
     keyed = distinct_rows.withColumn("_bkey", bucket_key.cast("double")).checkpoint(eager=True)
 
-    cuts, _ = _cut_points(keyed, rows_per_bucket)
+    cuts, _, max_weight = _cut_points(keyed, rows_per_bucket, w)
     splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
     bucketed = (
         Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket_d")
@@ -88,43 +97,50 @@ def weighted_positions(
         .withColumn("pos_start", F.col("pos_end") - w + 1)
         .drop("_bkey", "_bucket", "_offset")
     )
-    return positioned, running
+    return Positions(positioned, running, max_weight)
 
 
-def _cut_points(keyed: DataFrame, rows_per_bucket: int) -> tuple[list[float], int]:
-    """Range-bucket cut points on ``_bkey`` (at least two buckets) and the row count.
+def _cut_points(keyed: DataFrame, rows_per_bucket: int, weight: Column) -> tuple[list[float], int, int]:
+    """Range-bucket cut points on ``_bkey`` (at least two buckets), the row count and the largest weight.
 
-    One aggregate returns the count and a grid of ``QUANTILE_GRID`` approximate
-    quantiles; the cut points are taken from that grid.  Only inputs needing
-    more buckets than the grid holds take a second, finer quantile pass.
+    One aggregate returns the count, the largest weight and a grid of
+    ``QUANTILE_GRID`` approximate quantiles; the cut points are taken from that
+    grid.  Only inputs needing more buckets than the grid holds take a second,
+    finer quantile pass.
     """
     grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
     stats = keyed.agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_bkey", grid, 4 * QUANTILE_GRID).alias("q")
+        F.count(F.lit(1)).alias("n"),
+        F.max(weight).alias("w"),
+        F.percentile_approx("_bkey", grid, 4 * QUANTILE_GRID).alias("q"),
     ).first()
     n_rows = int(stats["n"])
     if n_rows == 0:
-        return [0.0], 0
+        return [0.0], 0, 0
+    max_weight = int(stats["w"])
     n_buckets = max(2, math.ceil(n_rows / rows_per_bucket))
     if n_buckets <= QUANTILE_GRID:
         cuts = [stats["q"][round(i * QUANTILE_GRID / n_buckets) - 1] for i in range(1, n_buckets)]
     else:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         cuts = keyed.approxQuantile("_bkey", probs, 1.0 / (4 * n_buckets))
-    return cuts, n_rows
+    return cuts, n_rows, max_weight
 
 
-def expand_positions(df: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
+def expand_positions(df: DataFrame, chunk: int = EXPAND_CHUNK, max_span: int | None = None) -> DataFrame:
     """One row per position ``pos`` from ``pos_start`` to ``pos_end`` of every row.
 
     Rows spanning more than ``chunk`` positions are cut into chunks first and
-    the chunks spread round-robin, so no task expands one huge run alone.  The
-    input is checkpointed once, so finding such rows and expanding them do not
-    recompute the positions.
+    the chunks spread round-robin, so no task expands one huge run alone.
+    When ``max_span`` (the most positions one row covers) is known to be below
+    ``chunk``, rows are expanded in place.  Otherwise the input is checkpointed
+    once, so finding long runs and expanding them do not recompute it.
     """
+    span = F.col("pos_end") - F.col("pos_start")
+    if max_span is not None and max_span < chunk:
+        return df.withColumn("pos", F.explode(F.sequence("pos_start", "pos_end"))).drop("pos_start", "pos_end")
     checkpoint_root(df.sparkSession)
     df = df.checkpoint(eager=True)
-    span = F.col("pos_end") - F.col("pos_start")
     small = df.filter(span < chunk).withColumn("pos", F.explode(F.sequence("pos_start", "pos_end")))
     if df.filter(span >= chunk).isEmpty():
         return small.drop("pos_start", "pos_end")
@@ -151,8 +167,8 @@ def number_rows(
     ``columns`` are the output columns; together they determine the order.
     """
     distinct_rows = collapse_copies(df, columns)
-    positioned, _ = weighted_positions(distinct_rows, order_by, bucket_key, "copies", rows_per_bucket)
-    return expand_positions(positioned).drop("copies")
+    positioned, _, max_copies = weighted_positions(distinct_rows, order_by, bucket_key, "copies", rows_per_bucket)
+    return expand_positions(positioned, max_span=max_copies).drop("copies")
 
 
 def nearest_rank(q: float, total: int) -> int:

@@ -16,30 +16,34 @@ from skein.operators.ordering import collapse_copies, composite_key, expand_posi
 SEPARATOR = "-------"
 
 
-def _pair_positions(pairs: DataFrame) -> DataFrame:
+def _pair_positions(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """Distinct pairs with the first and last place (``pos_start``, ``pos_end``) of their copies within k."""
     counted = collapse_copies(pairs.select("k", "v"), ["k", "v"])
     key = composite_key((F.col("k"), 32), (F.col("v"), 32))
-    positioned, _ = weighted_positions(counted, [F.asc("k"), F.asc("v")], key)
+    positioned, _, max_copies = weighted_positions(counted, [F.asc("k"), F.asc("v")], key)
     # Read twice below (group starts, then the join back), so computed once.
     positioned = positioned.checkpoint(eager=True)
     first = positioned.groupBy("k").agg(F.min("pos_start").alias("k_start"))
-    return positioned.join(first, "k").select(
+    within_k = positioned.join(first, "k").select(
         "k",
         "v",
         (F.col("pos_start") - F.col("k_start") + 1).alias("pos_start"),
         (F.col("pos_end") - F.col("k_start") + 1).alias("pos_end"),
     )
+    return within_k, max_copies
 
 
 def secondary_sort(pairs: DataFrame) -> DataFrame:
     """``k, v, seq``: pairs grouped by k, v ascending inside each group, seq 1..m per group."""
-    return expand_positions(_pair_positions(pairs)).select("k", "v", F.col("pos").alias("seq"))
+    within_k, max_copies = _pair_positions(pairs)
+    return expand_positions(within_k, max_span=max_copies).select("k", "v", F.col("pos").alias("seq"))
 
 
 def smallest_values_per_key(pairs: DataFrame, n: int = 3) -> DataFrame:
     """``k, seq, v``: the ``n`` smallest values of each key, duplicates kept."""
-    head = _pair_positions(pairs).filter(F.col("pos_start") <= n).withColumn("pos_end", F.least("pos_end", F.lit(n)))
-    return expand_positions(head).select("k", F.col("pos").cast("int").alias("seq"), "v")
+    within_k, _ = _pair_positions(pairs)
+    head = within_k.filter(F.col("pos_start") <= n).withColumn("pos_end", F.least("pos_end", F.lit(n)))
+    return expand_positions(head, max_span=n).select("k", F.col("pos").cast("int").alias("seq"), "v")
 
 
 def grouped_report(pairs: DataFrame) -> DataFrame:
@@ -50,11 +54,12 @@ def grouped_report(pairs: DataFrame) -> DataFrame:
     )
     rows = counted.unionByName(headers)
     key = composite_key((F.col("k"), 32), (F.col("tag"), 1), (F.col("v"), 32))
-    positioned, _ = weighted_positions(rows, [F.asc("k"), F.asc("tag"), F.asc("v")], key)
+    positioned, _, max_copies = weighted_positions(rows, [F.asc("k"), F.asc("tag"), F.asc("v")], key)
     text = F.when(F.col("tag") == 0, F.lit(SEPARATOR)).otherwise(
         F.concat(F.col("k").cast("string"), F.lit("\t"), F.col("v").cast("string"))
     )
-    return expand_positions(positioned.select("pos_start", "pos_end", text.alias("line"))).select("pos", "line")
+    lines = positioned.select("pos_start", "pos_end", text.alias("line"))
+    return expand_positions(lines, max_span=max_copies).select("pos", "line")
 
 
 def pair_group_stats(pairs: DataFrame) -> DataFrame:

@@ -127,7 +127,8 @@ def traffic_sorted(records: DataFrame) -> DataFrame:
 def sum_flow_positions(totals: DataFrame):
     """Distinct per-phone totals with the positions they cover in ascending order, and the phone count."""
     counted = collapse_copies(totals.select("sum_flow"), ["sum_flow"])
-    return weighted_positions(counted, [F.asc("sum_flow")], F.col("sum_flow"))
+    positioned, phones, _ = weighted_positions(counted, [F.asc("sum_flow")], F.col("sum_flow"))
+    return positioned, phones
 
 
 def traffic_quantiles(totals: DataFrame) -> DataFrame:
