@@ -34,11 +34,13 @@ def start(spark, args):
     if args.job == "distinct_lines_stream":
         return jobs.distinct_lines_stream(spark, args.landing, args.output, args.checkpoint, fmt=args.format, **common)
     if args.job == "flow_totals_stream":
-        return jobs.flow_totals_stream(spark, args.landing, args.output, args.rejects, args.checkpoint, **common)
+        return jobs.flow_totals_stream(
+            spark, args.landing, args.output, args.rejects, args.checkpoint, buckets=args.buckets, **common
+        )
     if args.job == "hourly_traffic_stream":
         return jobs.hourly_traffic_stream(spark, args.landing, args.output, args.state, args.checkpoint, **common)
     if args.job == "inverted_index_merge":
-        return jobs.inverted_index_merge(spark, args.landing, args.output, args.checkpoint, **common)
+        return jobs.inverted_index_merge(spark, args.landing, args.output, args.checkpoint, buckets=args.buckets, **common)
     return jobs.flow_ingest_incremental(spark, args.landing, args.output, args.rejects, args.checkpoint, **common)
 
 
@@ -54,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"], help="landing file format")
     parser.add_argument("--trigger", help='processing-time trigger such as "1 minute"; default: run once')
     parser.add_argument("--max-files-per-trigger", type=int, dest="max_files_per_trigger")
+    parser.add_argument(
+        "--buckets", type=int, default=64, help="hash buckets of upserted tables; grow with the table (default 64)"
+    )
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
     missing = [n for n in NEEDS[args.job] if getattr(args, n) is None]
