@@ -14,37 +14,12 @@ import pytest
 
 from skein.plans import corpus, grades, numbers, pairs, traffic
 
+MODULES = (corpus, numbers, grades, pairs, traffic)
 QUERIES = {
-    "word_count": corpus.word_count,
-    "word_count_spaces": corpus.word_count_spaces,
-    "word_count_by_length": corpus.word_count_by_length,
-    "term_file_counts": corpus.term_file_counts,
-    "inverted_index": corpus.inverted_index,
-    "tf_idf": corpus.tf_idf,
-    "top_words": corpus.top_words,
-    "bigram_counts": corpus.bigram_counts,
-    "file_stats": corpus.file_stats,
-    "normalized_word_count": corpus.normalized_word_count,
-    "normalized_distinct_lines": corpus.normalized_distinct_lines,
-    "repeated_lines": corpus.repeated_lines,
-    "similar_files": corpus.similar_files,
-    "approx_top_words": corpus.approx_top_words,
-    "sort_numbered": numbers.sort_numbered,
-    "number_quantiles": numbers.number_quantiles,
-    "average_scores": grades.average_scores,
-    "top_students": grades.top_students,
-    "ambiguous_names": grades.ambiguous_names,
-    "secondary_sort": pairs.secondary_sort,
-    "grouped_report": pairs.grouped_report,
-    "traffic_totals": traffic.traffic_totals,
-    "traffic_totals_by_area": traffic.traffic_totals_by_area,
-    "top_phones_per_area": traffic.top_phones_per_area,
-    "traffic_sorted": traffic.traffic_sorted,
-    "hourly_traffic": traffic.hourly_traffic,
-    "host_traffic": traffic.host_traffic,
-    "traffic_sessions": traffic.traffic_sessions,
-    "usage_spikes": traffic.usage_spikes,
-    "phone_activity": traffic.phone_activity,
+    name: fn
+    for m in MODULES
+    for name, fn in vars(m).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == m.__name__
 }
 VECTORIZED_PYTHON = {"normalized_word_count", "normalized_distinct_lines", "ambiguous_names", "approx_top_words"}
 TOP_K = {"top_words", "top_students"}
