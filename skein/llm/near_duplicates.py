@@ -6,9 +6,9 @@ gives a filter, and only documents that pass all of them are compared:
 
 1. Members are ordered by hash.  A document goes on if enough of its first members occur
    in some other document.  Most documents have no partner and end here.
-2. Members of the rest are ordered by how many documents hold them, rare ones first.
-   Documents that meet in a first member are tied to a family.  Passages that many
-   documents share come last in this order and tie nothing.
+2. First members of the rest, under another order by hash, are ordered by how many
+   documents hold them.  Documents that meet in a rare one are tied to a family.  Passages
+   that many documents share come last in this order and tie nothing.
 3. Within a family, pairs have to meet under the order by rarity and under two more
    orders by hash; then the sets themselves are compared.
 
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.llm.ragged import mix, runs, slices, split_words
@@ -42,11 +42,18 @@ _BYTES = 5
 
 @dataclass(frozen=True)
 class Similarity:
-    """What links two sets: 100 * common >= percent * all, over shingles of ``width`` words."""
+    """What links two sets: 100 * common >= percent * all, over shingles of ``width`` words.
+
+    ``percent`` is at least 80; below that the filters could miss links.
+    """
 
     percent: int = 85
     width: int = 4
 
+    def __post_init__(self) -> None:
+        if not 80 <= self.percent <= 100 or self.width < 1:
+            raise ValueError("percent has to be from 80 to 100, and width 1 or more")
+
     def least_common(self, sizes: np.ndarray) -> np.ndarray:
         """Members that a set of each size shares with any partner, at least."""
         return -(-sizes * self.percent // 100)
@@ -124,11 +131,12 @@ def _first_members(texts: DataFrame, like: Similarity) -> DataFrame:
 
 def _with_partners(first_members: DataFrame) -> DataFrame:
     """Keys of sets of which enough first members occur in a different set."""
-    rows = first_members.repartition("member")
-    shared = rows.groupBy("member").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b")
+    holders = Window.partitionBy("member")
+    shared = F.min("key").over(holders) != F.max("key").over(holders)
     # Small sets, which have odd keys, may have partners that share less than that.
     weight = F.when(F.col("key").bitwiseAND(1) == 1, _MET).otherwise(1)
-    return rows.join(shared, "member", "left_semi").groupBy("key").agg(F.sum(weight).alias("w")).where(f"w >= {_MET}").select("key")
+    met = first_members.select("key", shared.alias("shared")).where("shared")
+    return met.groupBy("key").agg(F.sum(weight).alias("weight")).where(F.col("weight") >= _MET).select("key")
 
 
 def _packed_sets(texts: DataFrame, like: Similarity) -> DataFrame:
@@ -161,28 +169,41 @@ def unpack(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _families(sets: DataFrame, like: Similarity) -> DataFrame:
-    """``key, family``: sets tied by a first member under the order by rarity."""
+    """``key, family``: sets tied by a member that is among the rarest of both.
+
+    About half of each set is looked at: its first members under one more order by hash.
+    Two similar sets share a good part of these, whatever their sizes are, so each may
+    leave out almost as many of its most frequent ones.
+    """
+
+    def surely(least: np.ndarray) -> np.ndarray:
+        return np.maximum(least * 35 // 100, 1)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members, sizes = unpack(batch.column(1))
-            keys = np.repeat(batch.column(0).to_numpy(), sizes)
-            yield pa.record_batch([pa.array(members.view(np.int64)), pa.array(keys)], names=["member", "key"])
-
-    rows = sets.select("key", "members").mapInArrow(spread, "member long, key long").repartition("member")
-    held = rows.groupBy("member").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    # Members that no other set holds come first and use up their part of the first members.
-    ranked = (
-        rows.join(held, "member")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("held", "member"))).alias("shared"))
-        .join(sets.select("key", "n"), "key")
-    )
-    length = F.expr(f"n - (n * {like.percent} + 99) div 100 + 1 - (n - size(shared))")
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            ranked = members[np.lexsort((mix(members), owner))]
+            least = like.least_common(sizes)
+            length = sizes - least + surely(least)
+            used = np.arange(len(members)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(length, sizes)
+            # Of a set's first members, so many at the front of the order by rarity have to be tried.
+            tried = length - surely(like.least_common(least)) + 1
+            keys, rest = batch.column(0).to_numpy()[owner[used]], (length - tried)[owner[used]]
+            yield pa.record_batch(
+                [pa.array(ranked[used].view(np.int64)), pa.array(keys), pa.array(rest.astype(np.int32))],
+                names=["member", "key", "rest"],
+            )
+
+    holders = Window.partitionBy("member")
+    rows = sets.select("key", "members").mapInArrow(spread, "member long, key long, rest int")
+    held = rows.withColumn("held", F.count(F.lit(1)).over(holders)).where("held > 1")
+    # Members that no other set holds are the rarest; the last ``rest`` ones are left out.
+    ranked = held.groupBy("key", "rest").agg(F.sort_array(F.collect_list(F.struct("held", "member"))).alias("shared"))
+    length = F.size("shared") - F.col("rest")
     firsts = ranked.where(length > 0).select("key", F.explode(F.slice("shared", F.lit(1), length)).alias("m"))
-    meeting = firsts.select("key", "m.member").repartition("member")
-    lead = meeting.groupBy("member").agg(F.min("key").alias("lead"))
-    ties = meeting.join(lead, "member").where("key != lead").select("key", "lead").distinct()
+    leads = firsts.select("key", "m.member").select("key", F.min("key").over(holders).alias("lead"))
+    ties = leads.where("key != lead").distinct()
     return connected_components(ties, "key", "lead").select(F.col("node").alias("key"), F.col("component").alias("family"))
 
 
