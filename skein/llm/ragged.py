@@ -122,7 +122,7 @@ def split_words(texts: pa.Array, separators: np.ndarray = SPACES, *, lower: bool
     return Words(data, bounds, start, np.flatnonzero(closes) + 1, np.searchsorted(start, bounds))
 
 
-def slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, max_bytes: int = 1_000_000) -> Iterator[pa.Array]:
     """Cut a string column into runs of about ``max_bytes``, at least one text each.
 
     Working arrays are several times as large as the text, so this bounds a
