@@ -18,11 +18,13 @@ from skein.llm.grades import grade, train_grades
 from skein.llm.near_duplicates import keep_one_of_each_group
 from skein.llm.pieces import encode_pieces
 from skein.llm.queries import LEAST_TAIL, grade_ratings, table, vocabulary
+from skein.llm.ragged import bound_batches
 from skein.session import build_session, scratch_path
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents of some length that neither repeat themselves nor are noise."""
+    bound_batches(spark)
     return docs.where(quality_by_compression("text")["kept"])
 
 
@@ -34,6 +36,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    bound_batches(spark)
     return keep_one_of_each_group(docs).select(docs.columns)
 
 
@@ -44,6 +47,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn documents into piece ids."""
+    bound_batches(spark)
     encoded = docs.select("doc_id", encode_pieces(spark, "text", vocabulary("piece_bpe_32k.model")).alias("pieces"))
     return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
 

@@ -24,9 +24,9 @@ from skein.llm.ragged import mix, slices
 #: Stands for a space inside pieces.
 MARK = "▁"
 #: Distinct words remembered by a task before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Words of a length searched at a time; bounds the working matrices.
-_ROWS = 50_000
+_ROWS = 10_000
 #: A word longer than this is searched in stretches of this length.
 _LONGEST = 400
 

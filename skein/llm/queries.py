@@ -14,6 +14,7 @@ from skein.llm.language_model import score_texts
 from skein.llm.licenses import license_scan
 from skein.llm.near_duplicates import near_duplicate_groups
 from skein.llm.pieces import encode_pieces
+from skein.llm.ragged import bound_batches
 from skein.llm.token_counts import token_count
 from skein.llm.url_filter import Rule, judge_urls
 
@@ -32,7 +33,8 @@ LEAST_TAIL = 0.5
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A table of the folder ``tables``."""
+    """A table of the folder ``tables``, sent to Python in batches that suit texts."""
+    bound_batches(spark)
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Separators of the class ``[^\x20\x09-\x0D]+``: ASCII white space.
 SPACES = np.zeros(256, dtype=bool)
@@ -122,6 +123,15 @@ def split_words(texts: pa.Array, separators: np.ndarray = SPACES, *, lower: bool
     return Words(data, bounds, start, np.flatnonzero(closes) + 1, np.searchsorted(start, bounds))
 
 
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python in batches of ``rows``.
+
+    Spark's default of 10,000 rows suits short values.  As many documents, and what is
+    made of them, fill a good part of an executor's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def slices(texts: pa.Array, max_bytes: int = 1_000_000) -> Iterator[pa.Array]:
     """Cut a string column into runs of about ``max_bytes``, at least one text each.
 

@@ -27,7 +27,7 @@ PRE_TOKENS = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Distinct pre-tokens remembered by a task before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _NO_RANK = np.iinfo(np.int64).max
 
 
