@@ -17,16 +17,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from skein.operators import grades, numbers, pairs, records, traffic, words
 from skein.operators import lines as line_ops
-from skein.operators.records import LENIENT, STRICT
+from skein.operators.records import AREA_PREFIXES, LENIENT, OTHER_AREA, STRICT
 from skein.sinks.tables import write_table
-from skein.sinks.text import run_stamp, write_routed_tsv, write_sorted_lines, write_sorted_tsv
+from skein.sinks.text import exists, run_stamp, write_routed_tsv, write_sorted_lines, write_sorted_tsv
 from skein.sources.text_files import read_lines
 from skein.streaming.jobs import FLOW_TABLE, REJECTS
 
 TRAFFIC_COLUMNS = ["phone", "up_flow", "down_flow", "sum_flow"]
+#: Areas that always get an output, even without phones.
+AREAS = sorted({*AREA_PREFIXES.values(), OTHER_AREA})
+
+_PLACE = [StructField("path", StringType(), False), StructField("offset", LongType(), False)]
+INTEGER_TABLE = StructType([*_PLACE, StructField("value", IntegerType(), False)])
+SCORE_TABLE = StructType([*_PLACE, StructField("name", StringType(), False), StructField("score", IntegerType(), False)])
+PAIR_TABLE = StructType([*_PLACE, StructField("k", IntegerType(), False), StructField("v", IntegerType(), False)])
 
 
 def _rejects_path(output: str, rejects: str | None) -> str:
@@ -46,6 +54,10 @@ def _parsed_lines(
     """Parse the input lines; in lenient mode also write the malformed ones with path and offset."""
     if on_error not in (STRICT, LENIENT):
         raise ValueError(f"on_error must be {STRICT!r} or {LENIENT!r}")
+    # Before any work: rejects written beside an output that can't be written would block the next run.
+    for path in [output, *([_rejects_path(output, rejects)] if on_error == LENIENT else [])]:
+        if exists(spark, path):
+            raise FileExistsError(f"{path} already exists")
     lines = read_lines(
         spark, input_dir, with_offset=with_offset or on_error == LENIENT, with_landed_at=with_landed_at
     )
@@ -127,7 +139,7 @@ def traffic_totals_by_area(
     recs = _parsed_lines(
         spark, input_dir, lambda df: records.with_area(records.parse_traffic_log(df)), on_error, output, rejects
     )
-    return write_routed_tsv(traffic.traffic_totals_by_area(recs), output, "area", TRAFFIC_COLUMNS, ["phone"])
+    return write_routed_tsv(traffic.traffic_totals_by_area(recs), output, "area", TRAFFIC_COLUMNS, ["phone"], AREAS)
 
 
 def traffic_sorted(
@@ -170,6 +182,38 @@ def parse_traffic_log(
     return write_table(recs, output, FLOW_TABLE)
 
 
+def parse_integers(
+    spark: SparkSession, input_dir: str, output: str, on_error: str = STRICT, rejects: str | None = None
+) -> str:
+    """A typed parquet table of integer lines: ``path, offset, value``."""
+    parsed = _parsed_lines(spark, input_dir, records.parse_integers, on_error, output, rejects, with_offset=True)
+    return write_table(parsed, output, INTEGER_TABLE)
+
+
+def parse_scores(
+    spark: SparkSession, input_dir: str, output: str, on_error: str = STRICT, rejects: str | None = None
+) -> str:
+    """A typed parquet table of grade lines: ``path, offset, name, score``."""
+    parsed = _parsed_lines(spark, input_dir, records.parse_scores, on_error, output, rejects, with_offset=True)
+    return write_table(parsed, output, SCORE_TABLE)
+
+
+def parse_int_pairs(
+    spark: SparkSession, input_dir: str, output: str, on_error: str = STRICT, rejects: str | None = None
+) -> str:
+    """A typed parquet table of integer pairs: ``path, offset, k, v``; blank lines are skipped."""
+    parsed = _parsed_lines(
+        spark,
+        input_dir,
+        lambda df: records.parse_int_pairs(df).filter(~F.col("blank")),
+        on_error,
+        output,
+        rejects,
+        with_offset=True,
+    )
+    return write_table(parsed, output, PAIR_TABLE)
+
+
 JOBS: dict[str, Callable[..., str]] = {
     "word_count": word_count,
     "word_count_spaces": word_count_spaces,
@@ -184,6 +228,9 @@ JOBS: dict[str, Callable[..., str]] = {
     "phones_by_total": phones_by_total,
     "grouped_report": grouped_report,
     "parse_traffic_log": parse_traffic_log,
+    "parse_integers": parse_integers,
+    "parse_scores": parse_scores,
+    "parse_int_pairs": parse_int_pairs,
 }
 
 PARSING_JOBS = {
@@ -195,4 +242,7 @@ PARSING_JOBS = {
     "phones_by_total",
     "grouped_report",
     "parse_traffic_log",
+    "parse_integers",
+    "parse_scores",
+    "parse_int_pairs",
 }

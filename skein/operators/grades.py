@@ -26,7 +26,7 @@ def score_stats(scores: DataFrame) -> DataFrame:
         F.count("score").alias("grades"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
-        F.avg(F.col("score").cast("double")).alias("mean_score"),
+        (F.sum(F.col("score").cast("bigint")) / F.count("score")).alias("mean_score"),
     )
 
 

@@ -96,7 +96,8 @@ def parse_traffic_log(
         field(fields, phone_field).alias("phone"),
         up.alias("up_flow"),
         down.alias("down_flow"),
-        (up + down).alias("sum_flow"),
+        # Null where the two volumes add up past 64 bits: such a line stays valid, and one must not fail the job.
+        F.try_add(up, down).alias("sum_flow"),
         reason.alias("reason"),
     )
     return settle(parsed, ["phone", "up_flow", "down_flow", "sum_flow", "reason"])

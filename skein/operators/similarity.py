@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import base_name, tokens
+from skein.operators.components import connected_components
 from skein.session import checkpoint_root
 
 
@@ -73,35 +74,6 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, src: str = "file_a", dst: str = "file_b", max_rounds: int = 200) -> DataFrame:
-    """``node, component`` where ``component`` is the smallest node of its connected component.
-
-    Minimum-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes.  Rounds grow with
-    the component diameter; labels are checkpointed every round so the lineage
-    stays short.
-    """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
-    ).checkpoint(eager=True)
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).withColumnRenamed("u", "node")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["v"] == labels["node"]).select(F.col("u").alias("node"), F.col("label"))
-        updated = (
-            labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        done = changed.isEmpty()
-        labels = updated
-        if done:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def duplicate_clusters(pairs: DataFrame) -> DataFrame:
     """``file, cluster, size`` for files linked by chains of similar pairs."""
     comps = connected_components(pairs)
@@ -111,6 +83,23 @@ def duplicate_clusters(pairs: DataFrame) -> DataFrame:
     )
 
 
+def similar_clusters(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``file, cluster, size`` for files linked by chains of word sets with Jaccard similarity >= ``threshold``.
+
+    Of files with equal word sets one is compared and the others are tied to it, so
+    many copies of a file add a link each, not one for every two of them.
+    """
+    checkpoint_root(sets.sparkSession)
+    digest = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("word")), F.sum(F.xxhash64("word", F.lit(1)).cast("decimal(38,0)"))]
+    digests = sets.groupBy("file").agg(*(d.alias(f"d{i}") for i, d in enumerate(digest)))
+    lead = digests.groupBy("d0", "d1", "d2").agg(F.min("file").alias("lead"))
+    tied = digests.join(lead, ["d0", "d1", "d2"]).select("file", "lead").checkpoint(eager=True)
+    leads = tied.where("file = lead").select("file")
+    links = similar_pairs(sets.join(leads, "file", "left_semi"), threshold).select("file_a", "file_b")
+    copies = tied.where("file != lead").select(F.col("lead").alias("file_a"), F.col("file").alias("file_b"))
+    return duplicate_clusters(links.unionByName(copies))
+
+
 def similar_pairs_approx(
     sets: DataFrame,
     min_jaccard: float = 0.7,

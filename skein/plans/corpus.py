@@ -110,8 +110,7 @@ def similar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_file_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of files linked by chains of Jaccard >= 0.8 word-set similarity."""
-    pairs = similarity.similar_pairs(similarity.file_word_sets(corpus_lines(spark, tables_dir)), 0.8)
-    return similarity.duplicate_clusters(pairs)
+    return similarity.similar_clusters(similarity.file_word_sets(corpus_lines(spark, tables_dir)), 0.8)
 
 
 def similar_files_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -56,13 +56,14 @@ def write_routed_tsv(
     route: str,
     columns: Sequence[Column | str],
     order_by: Sequence[Column | str],
+    routes: Sequence[int] = (),
 ) -> str:
     """Write one output folder per route value (``<path>/<route>=N``), each sorted by ``order_by``.
 
     Rows are range-partitioned on ``(route, order_by)``, so a large route spreads
     over several tasks while every task still holds one contiguous key range;
     the part files of a route, read in name order, are in key order.  A route
-    with no rows has no folder.
+    with no rows has no folder, unless it is one of ``routes``: these always get one.
     """
     keys = [F.col(route)] + [_col(c) for c in order_by]
     (
@@ -73,9 +74,18 @@ def write_routed_tsv(
         .partitionBy(route)
         .text(path)
     )
+    for value in routes:
+        if not exists(df.sparkSession, f"{path}/{route}={value}"):
+            df.sparkSession.createDataFrame([], "value string").write.text(f"{path}/{route}={value}")
     return path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def run_stamp() -> str:
     """The current local time as ``yyyyMMddHHmmss``, taken once per run on the driver."""
     return time.strftime("%Y%m%d%H%M%S")

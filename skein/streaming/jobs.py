@@ -216,13 +216,20 @@ def hourly_traffic_stream(
         ).persist()
         prev = read_slot(session, frontier_path, batch_id - 1)
         prev_row = prev.first() if prev is not None else None
-        prev_max = prev_row["max_ms"] if prev_row is not None else None
+        prev_max, prev_landed, prev_before = (
+            (prev_row["max_ms"], prev_row["landed_at"], prev_row["before_ms"]) if prev_row is not None else (None,) * 3
+        )
 
         per_landing = events.groupBy("landed_at").agg(F.max("report_ms").alias("group_max"))
         earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+        # Lines that landed together may come in two batches; the first part isn't earlier than the second.
+        known = F.when(F.col("landed_at") > F.lit(prev_landed).cast("timestamp"), F.lit(prev_max).cast("bigint"))
         limits = per_landing.select(
             "landed_at",
-            F.greatest(F.max("group_max").over(earlier), F.lit(prev_max).cast("bigint")).alias("seen_max"),
+            "group_max",
+            F.greatest(
+                F.max("group_max").over(earlier), known.otherwise(F.lit(prev_before).cast("bigint"))
+            ).alias("seen_max"),
         )
         kept = events.join(limits, "landed_at").filter(
             F.col("seen_max").isNull() | (F.col("report_ms") >= F.col("seen_max") - allowed_lateness_ms)
@@ -236,8 +243,11 @@ def hourly_traffic_stream(
             F.sum("lines").alias("lines"), F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow")
         ).persist()
 
-        batch_max = events.agg(F.max("report_ms")).first()[0]
-        frontier = max([m for m in (prev_max, batch_max) if m is not None], default=None)
+        newest = limits.orderBy(F.desc("landed_at")).first()
+        frontier = max([m for m in (prev_max, events.agg(F.max("report_ms")).first()[0]) if m is not None], default=None)
+        landed, before = prev_landed, prev_before
+        if newest is not None and (prev_landed is None or newest["landed_at"] >= prev_landed):
+            landed, before = newest["landed_at"], newest["seen_max"]
         if frontier is not None:
             watermark_hour_end = F.lit(frontier - allowed_lateness_ms)
             closed = F.unix_millis("hour") + HOUR_MS <= watermark_hour_end
@@ -245,7 +255,7 @@ def hourly_traffic_stream(
             closed = F.lit(False)
         write_batch_partition(combined.filter(closed), output, batch_id)
         write_slot(combined.filter(~closed), open_path, batch_id)
-        write_slot(session.createDataFrame([(frontier,)], "max_ms bigint"), frontier_path, batch_id)
+        write_slot(session.createDataFrame([(frontier, landed, before)], "max_ms bigint, landed_at timestamp, before_ms bigint"), frontier_path, batch_id)
         combined.unpersist()
         events.unpersist()
 
@@ -274,20 +284,31 @@ def read_hourly_traffic(spark: SparkSession, output: str, state: str, include_op
 # ----------------------------------------------------------------------------- incremental merges
 
 
-def _unseen_rows(session: SparkSession, batch: DataFrame, files_path: str, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` not merged before: each (path, offset) once, past the offsets already taken per path."""
+#: Parts of the memory of merged lines; a batch reads only those of its own paths.
+_PATH_PARTS = 64
+
+
+def _with_path_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("path_part", F.pmod(F.xxhash64("path"), F.lit(_PATH_PARTS)).cast("int"))
+
+
+def _unseen_rows(session: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """Rows of ``batch`` not merged before, each (path, offset) once.
+
+    Every merged (path, offset) is remembered, so a file's lines may arrive in any
+    order, spread over any number of batches.
+    """
     rows = batch.dropDuplicates(["path", "offset"])
-    seen = read_if_exists(session, files_path)
+    seen = read_if_exists(session, seen_path)
     if seen is None:
         return rows
-    taken = seen.filter(F.col("batch") < batch_id).groupBy("path").agg(F.max("max_offset").alias("taken"))
-    return rows.join(taken, "path", "left").filter(
-        F.col("taken").isNull() | (F.col("offset") > F.col("taken"))
-    ).drop("taken")
+    parts = [r["path_part"] for r in _with_path_part(batch.select("path")).select("path_part").distinct().collect()]
+    earlier = seen.filter((F.col("batch") < batch_id) & F.col("path_part").isin(parts)).select("path", "offset")
+    return rows.join(earlier, ["path", "offset"], "left_anti")
 
 
-def _record_files(rows: DataFrame, files_path: str, batch_id: int) -> None:
-    write_batch_partition(rows.groupBy("path").agg(F.max("offset").alias("max_offset")), files_path, batch_id)
+def _remember(rows: DataFrame, seen_path: str, batch_id: int) -> None:
+    write_batch_partition(_with_path_part(rows.select("path", "offset")), seen_path, batch_id, ["path_part"])
 
 
 def inverted_index_merge(
@@ -301,19 +322,18 @@ def inverted_index_merge(
 ) -> StreamingQuery:
     """Keep a ``word, file, n`` table current by merging in newly landed files.
 
-    Each batch counts only lines not merged before (per path, offsets beyond
-    those already taken), so a file delivered twice changes nothing, and
-    upserts the counts by ``(word, file)`` into hash buckets of the table.
+    Each batch counts only lines not merged before, by path and offset, so a file
+    delivered twice, in parts or out of order changes nothing, and upserts the counts by ``(word, file)`` into hash buckets of the table.
     """
     source = read_landing(spark, landing, RAW_LINES, "parquet", max_files_per_trigger)
-    files_path = f"{table}_files"
+    seen_path = f"{table}_seen"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         # Read twice (counts, then the file list); a lost block is recomputed from the batch's files.
-        fresh = _unseen_rows(session, batch, files_path, batch_id).persist()
+        fresh = _unseen_rows(session, batch, seen_path, batch_id).persist()
         upsert_sums(session, table, term_file_counts(fresh), ["word", "file"], ["n"], batch_id, buckets)
-        _record_files(fresh, files_path, batch_id)
+        _remember(fresh, seen_path, batch_id)
         fresh.unpersist()
 
     return _start(source.writeStream.foreachBatch(merge), checkpoint, trigger)
@@ -335,21 +355,20 @@ def flow_ingest_incremental(
 ) -> StreamingQuery:
     """Append newly landed traffic lines to a typed table exactly once; malformed lines go to ``rejects``.
 
-    Each (path, offset) is taken once: repeats inside a batch are dropped and
-    lines of paths already ingested up to that offset are skipped.  Each
+    Each (path, offset) is taken once, whatever batch it arrives in.  Each
     batch's rows are written to its own ``batch=<id>`` partition, which a
     replay of that batch replaces.
     """
     source = read_landing(spark, landing, FLOW_LINES, "parquet", max_files_per_trigger)
-    files_path = f"{table}_files"
+    seen_path = f"{table}_seen"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = _unseen_rows(session, batch, files_path, batch_id)
+        fresh = _unseen_rows(session, batch, seen_path, batch_id)
         parsed = parse_traffic_log(fresh).persist()
         write_batch_partition(conform(parsed.filter(F.col("reason").isNull()), FLOW_TABLE), table, batch_id)
         write_batch_partition(conform(rejected(parsed), REJECTS), rejects, batch_id)
-        _record_files(parsed, files_path, batch_id)
+        _remember(parsed, seen_path, batch_id)
         parsed.unpersist()
 
     return _start(source.writeStream.foreachBatch(ingest), checkpoint, trigger)

@@ -34,13 +34,16 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch=<batch_id>`` of ``path``, replacing an earlier attempt of that batch."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, within: Sequence[str] = ()) -> None:
+    """Write ``df`` as partition ``batch=<batch_id>`` of ``path``, replacing an earlier attempt of that batch.
+
+    ``within`` names columns that divide the partition further.
+    """
     (
         df.withColumn("batch", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy("batch", *within)
         .parquet(path)
     )
 

@@ -136,6 +136,9 @@ def test_traffic_totals_by_area(spark, scratch):
     out = jobs.traffic_totals_by_area(spark, make_folder(scratch, TRAFFIC), str(scratch / "out"))
     assert routed(out, "area") == {
         0: ["13500000001\t101\t202\t303"],
+        1: [],
+        2: [],
+        3: [],
         4: ["13900000002\t3\t300\t303"],
         5: ["15000000003\t600\t70\t670"],
     }
@@ -211,5 +214,38 @@ def test_jobs_on_an_empty_file(spark, scratch, name):
     folder = make_folder(scratch, {"empty.txt": ""})
     out = jobs.JOBS[name](spark, folder, str(scratch / "out"))
     assert Path(out).exists()
-    if name not in ("word_count_by_length", "traffic_totals_by_area", "parse_traffic_log"):
+    if name.startswith("parse_"):
+        assert spark.read.parquet(out).count() == 0
+    elif name not in ("word_count_by_length", "traffic_totals_by_area"):
         assert read_output(out) == []
+
+
+@pytest.mark.parametrize(
+    ("job", "text", "columns", "rows", "bad"),
+    [
+        (jobs.parse_integers, "7\n-3\nx\n", ["value"], {(0, 7), (2, -3)}, 5),
+        (jobs.parse_scores, "ann 90 ok\nbob\n", ["name", "score"], {(0, "ann", 90)}, 10),
+        (jobs.parse_int_pairs, "1 2\n\n3\na 1\n", ["k", "v"], {(0, 1, 2), (5, 3, 0)}, 7),
+    ],
+)
+def test_typed_tables_and_their_rejects(spark, scratch, job, text, columns, rows, bad):
+    folder = make_folder(scratch, {"1.txt": text})
+    with pytest.raises(Exception):
+        job(spark, folder, str(scratch / "strict"))
+    out = job(spark, folder, str(scratch / "out"), on_error="lenient")
+    assert {tuple(r) for r in spark.read.parquet(out).select("offset", *columns).collect()} == rows
+    assert [r["offset"] for r in spark.read.parquet(f"{out}_rejects").collect()] == [bad]
+
+
+def test_existing_output_leaves_no_rejects(spark, scratch):
+    folder = make_folder(scratch, {"1.txt": "7\nx\n"})
+    (scratch / "out").mkdir()
+    with pytest.raises(FileExistsError):
+        jobs.sort_numbered(spark, folder, str(scratch / "out"), on_error="lenient")
+    assert not (scratch / "out_rejects").exists()
+
+
+def test_volumes_past_64_bits_do_not_fail_the_job(spark, scratch):
+    huge = "r\t13500000001\tx\tx\tx\tx\t4\t9223372036854775807\t9\n"
+    out = jobs.parse_traffic_log(spark, make_folder(scratch, {"1.txt": huge}), str(scratch / "out"))
+    assert spark.read.parquet(out).count() == 1

@@ -134,3 +134,28 @@ def test_streaming_command_line(scratch):
     assert done.returncode == 0, done.stderr[-2000:]
     table = pq.read_table(str(scratch / "counts")).to_pydict()
     assert dict(zip(table["word"], table["n"])) == {"x": 2, "y": 1}
+
+
+def test_lines_of_a_file_may_arrive_out_of_order_and_twice(spark, scratch):
+    landing, table, rejects = scratch / "landing", str(scratch / "flow"), str(scratch / "rejects")
+    index = str(scratch / "index")
+    landing.mkdir()
+    line = "1\t13500000001\tm\t1.1.1.1\th\tc\t1\t5\t6\t200"
+    at = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    for offsets in ([300, 200], [100, 200], [0, 300], [400]):
+        land(spark, [("a", o, line, at) for o in offsets], FLOW, landing)
+    run(jobs.flow_ingest_incremental(spark, str(landing), table, rejects, str(scratch / "c1"), max_files_per_trigger=1))
+    got = sorted(r["offset"] for r in jobs.read_flow_table(spark, table).collect())
+    assert got == [0, 100, 200, 300, 400]
+    run(jobs.inverted_index_merge(spark, str(landing), index, str(scratch / "c2"), max_files_per_trigger=1))
+    assert {r["n"] for r in jobs.read_term_file_counts(spark, index).collect()} == {5}
+
+
+def test_lines_that_landed_together_may_come_in_two_batches(spark, scratch):
+    landing, out, state = scratch / "landing", str(scratch / "hours"), str(scratch / "state")
+    landing.mkdir()
+    at = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    for i, ms in enumerate((50 * 3_600_000, 3_600_000)):
+        land(spark, [("a", i, f"{ms}\t13500000001\tm\t1.1.1.1\th\tc\t1\t5\t6\t200", at)], FLOW, landing)
+        run(jobs.hourly_traffic_stream(spark, str(landing), out, state, str(scratch / "cp")))
+    assert jobs.read_hourly_traffic(spark, out, state).count() == 2
