@@ -112,9 +112,15 @@ class Words:
 
 
 def _separate_words(pages: DataFrame) -> DataFrame:
-    """Counts of words that URLs write apart."""
-    parts = F.regexp_extract_all(F.lower(F.concat("host", "path")), F.lit(r"(\p{L}+)"), 1)
-    return pages.select(F.explode(parts).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """Counts of words of three letters or more that URLs write apart.
+
+    These stand in paths and in host names with hyphens; other host names may be
+    several words written as one.
+    """
+    hyphened = F.regexp_extract_all("host", F.lit(r"([^.]+-[^.]+)"), 1)
+    text = F.concat_ws("/", F.lower("path"), hyphened)
+    words = F.regexp_extract_all(text, F.lit(r"(\p{L}{3,})"), 1)
+    return pages.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _most_frequent(counts: DataFrame, weight: str) -> DataFrame:
