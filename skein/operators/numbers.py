@@ -10,21 +10,21 @@ from skein.operators.ordering import collapse_copies, nearest_rank_columns, numb
 
 def sort_numbered(values: DataFrame) -> DataFrame:
     """``pos, value``: every value in ascending order, numbered 1..N; equal values take consecutive numbers."""
-    numbered = number_rows(values.select("value"), ["value"], [F.asc("value")], F.col("value"))
+    numbered = number_rows(values.select("value"), ["value"], [F.asc("value")])
     return numbered.select("pos", "value")
 
 
 def dense_ranked_numbers(values: DataFrame) -> DataFrame:
     """``value, rank, copies``: each distinct value with its dense rank."""
     counted = collapse_copies(values.select("value"), ["value"])
-    positioned, _, _ = weighted_positions(counted, [F.asc("value")], F.col("value"), weight=None)
+    positioned, _, _ = weighted_positions(counted, [F.asc("value")], weight=None)
     return positioned.select("value", F.col("pos_end").alias("rank"), "copies")
 
 
 def number_quantiles(values: DataFrame) -> DataFrame:
     """``count_values, min_value, p25, p50, p75, max_value`` with nearest-rank quartiles."""
     counted = collapse_copies(values.select("value"), ["value"])
-    positioned, total, _ = weighted_positions(counted, [F.asc("value")], F.col("value"))
+    positioned, total, _ = weighted_positions(counted, [F.asc("value")])
     picks = nearest_rank_columns("value", total, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     return positioned.agg(
         F.lit(total).cast("bigint").alias("count_values"), F.min("value").alias("min_value"), *picks, F.max("value").alias("max_value")

@@ -6,20 +6,15 @@ every row through one task.  Here numbering is composed from distributed steps:
 1. Rows tied on the whole order are identical, so they are first collapsed into
    one row with a ``copies`` weight (a hash aggregate with map-side combine; a
    value held by a third of all rows becomes one row).
-2. The distinct rows are checkpointed, so the three passes below see the same
-   data, and cut into range buckets on a numeric key that never decreases along
-   the order, with cut points from approximate quantiles (taken in the same
-   aggregate that counts the rows).
-3. Per-bucket totals (one row per bucket) become bucket offsets on the driver.
-4. A running sum of ``copies`` inside each bucket plus the bucket offset gives
-   every distinct row its first and last position.
+2. The distinct rows are cut into ranges of the whole order, so rows that share
+   its first column still spread over many ranges.  They are checkpointed with
+   the number of their range, so the passes below see the same ranges.
+3. Per-range totals become the ranges' offsets on the driver: one row per range,
+   whose number is a setting and does not follow the data.
+4. A running sum of ``copies`` inside each range plus its offset gives every
+   distinct row its first and last position.
 5. Rows are expanded back into their copies; a row with very many copies is
    first cut into fixed-size chunks that are spread over tasks.
-
-Buckets are sized by distinct rows (``rows_per_bucket``, at least two buckets),
-so every window task handles a bounded slice however large the input is, and
-the bucket offsets are a table of one row per bucket, broadcast with a size
-known on the driver.
 """
 
 from __future__ import annotations
@@ -29,14 +24,11 @@ from fractions import Fraction
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.session import checkpoint_root
 
-ROWS_PER_BUCKET = 1_000_000
-QUANTILE_GRID = 1024
 EXPAND_CHUNK = 1 << 20
 
 
@@ -53,78 +45,88 @@ class Positions(NamedTuple):
     max_weight: int
 
 
+def in_ranges(rows: DataFrame, order_by: Sequence[Column], ranges: int | None = None) -> DataFrame:
+    """``rows`` with ``_range``, a number that never decreases along ``order_by``.
+
+    There are ``ranges`` ranges of about equally many rows, by default as many as
+    the session's shuffle partitions.
+    """
+    n = ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id())
+
+
+def _running_sum(weight: Column, order_by: Sequence[Column], *within: str) -> Column:
+    window = Window.partitionBy("_range", *within).orderBy(*order_by)
+    return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def weighted_positions(
     distinct_rows: DataFrame,
     order_by: Sequence[Column],
-    bucket_key: Column,
     weight: str | None = "copies",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> Positions:
     """Add ``pos_start`` and ``pos_end``: the first and last 1-based position of each row in order.
 
     ``distinct_rows`` must hold no two rows tied on ``order_by``; each row stands
-    for ``weight`` consecutive positions (1 when ``weight`` is None).
-    ``bucket_key`` is a numeric expression that never decreases along
-    ``order_by``.  Returns the frame, the total weight and the largest weight.
+    for ``weight`` consecutive positions (1 when ``weight`` is None).  Returns the
+    frame, the total weight and the largest weight.
     """
     spark = distinct_rows.sparkSession
     checkpoint_root(spark)
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    keyed = distinct_rows.withColumn("_bkey", bucket_key.cast("double")).checkpoint(eager=True)
-
-    cuts, _, max_weight = _cut_points(keyed, rows_per_bucket, w)
-    splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
-    bucketed = (
-        Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket_d")
-        .transform(keyed)
-        .withColumn("_bucket", F.col("_bucket_d").cast("int"))
-        .drop("_bucket_d")
-    )
-
-    totals = sorted(bucketed.groupBy("_bucket").agg(F.sum(w).alias("t")).collect(), key=lambda r: r["_bucket"])
+    ranged = in_ranges(distinct_rows, order_by, ranges).checkpoint(eager=True)
+    totals = ranged.groupBy("_range").agg(F.sum(w).alias("total"), F.max(w).alias("largest")).collect()
     offsets, running = [], 0
-    for row in totals:
-        offsets.append((int(row["_bucket"]), running))
-        running += int(row["t"])
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_bucket int, _offset bigint")
-
-    running_sum = F.sum(w).over(
-        Window.partitionBy("_bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    for row in sorted(totals, key=lambda r: r["_range"]):
+        offsets.append((row["_range"], running))
+        running += row["total"]
+    offset_table = spark.createDataFrame(offsets, "_range int, _offset bigint")
     positioned = (
-        bucketed.join(F.broadcast(offset_df), "_bucket")
-        .withColumn("pos_end", F.col("_offset") + running_sum)
+        ranged.join(F.broadcast(offset_table), "_range")
+        .withColumn("pos_end", F.col("_offset") + _running_sum(w, order_by))
         .withColumn("pos_start", F.col("pos_end") - w + 1)
-        .drop("_bkey", "_bucket", "_offset")
+        .drop("_range", "_offset")
     )
-    return Positions(positioned, running, max_weight)
+    return Positions(positioned, running, max((row["largest"] for row in totals), default=0))
 
 
-def _cut_points(keyed: DataFrame, rows_per_bucket: int, weight: Column) -> tuple[list[float], int, int]:
-    """Range-bucket cut points on ``_bkey`` (at least two buckets), the row count and the largest weight.
+def positions_within(
+    distinct_rows: DataFrame, group: str, order_by: Sequence[Column], ranges: int | None = None
+) -> Positions:
+    """Like :func:`weighted_positions`, with positions that start anew for each value of ``group``.
 
-    One aggregate returns the count, the largest weight and a grid of
-    ``QUANTILE_GRID`` approximate quantiles; the cut points are taken from that
-    grid.  Only inputs needing more buckets than the grid holds take a second,
-    finer quantile pass.
+    Rows are ordered by ``group`` ascending, then ``order_by``.  A group that holds many
+    rows covers many ranges.  Only a range's first group can have begun in an earlier one,
+    so a single number per range says how far that group has come.
     """
-    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
-    stats = keyed.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(weight).alias("w"),
-        F.percentile_approx("_bkey", grid, 4 * QUANTILE_GRID).alias("q"),
-    ).first()
-    n_rows = int(stats["n"])
-    if n_rows == 0:
-        return [0.0], 0, 0
-    max_weight = int(stats["w"])
-    n_buckets = max(2, math.ceil(n_rows / rows_per_bucket))
-    if n_buckets <= QUANTILE_GRID:
-        cuts = [stats["q"][round(i * QUANTILE_GRID / n_buckets) - 1] for i in range(1, n_buckets)]
-    else:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        cuts = keyed.approxQuantile("_bkey", probs, 1.0 / (4 * n_buckets))
-    return cuts, n_rows, max_weight
+    spark = distinct_rows.sparkSession
+    checkpoint_root(spark)
+    ranged = in_ranges(distinct_rows, [F.asc(group), *order_by], ranges).checkpoint(eager=True)
+    per_group = ranged.groupBy("_range", group).agg(F.sum("copies").alias("total"), F.max("copies").alias("largest"))
+    ends = per_group.groupBy("_range").agg(
+        F.min(group).alias("first"),
+        F.max(group).alias("last"),
+        F.max_by("total", group).alias("last_total"),
+        F.sum("total").alias("total"),
+        F.max("largest").alias("largest"),
+    ).collect()
+    carried, open_group, begun = 0, None, []
+    for row in sorted(ends, key=lambda r: r["_range"]):
+        before = carried if row["first"] == open_group else 0
+        begun.append((row["_range"], row["first"], before))
+        carried = row["last_total"] + (before if row["first"] == row["last"] else 0)
+        open_group = row["last"]
+    kind = distinct_rows.schema[group].dataType.simpleString()
+    begun_table = spark.createDataFrame(begun, f"_range int, _first {kind}, _before bigint")
+    before = F.when(F.col(group) == F.col("_first"), F.col("_before")).otherwise(0)
+    positioned = (
+        ranged.join(F.broadcast(begun_table), "_range")
+        .withColumn("pos_end", before + _running_sum(F.col("copies"), order_by, group))
+        .withColumn("pos_start", F.col("pos_end") - F.col("copies") + 1)
+        .drop("_range", "_first", "_before")
+    )
+    return Positions(positioned, sum(r["total"] for r in ends), max((r["largest"] for r in ends), default=0))
 
 
 def expand_positions(df: DataFrame, chunk: int = EXPAND_CHUNK, max_span: int | None = None) -> DataFrame:
@@ -156,18 +158,14 @@ def expand_positions(df: DataFrame, chunk: int = EXPAND_CHUNK, max_span: int | N
 
 
 def number_rows(
-    df: DataFrame,
-    columns: Sequence[str],
-    order_by: Sequence[Column],
-    bucket_key: Column,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    df: DataFrame, columns: Sequence[str], order_by: Sequence[Column], ranges: int | None = None
 ) -> DataFrame:
     """Number all rows 1..N in ``order_by`` order as ``pos``; rows tied on the whole order must be identical.
 
     ``columns`` are the output columns; together they determine the order.
     """
     distinct_rows = collapse_copies(df, columns)
-    positioned, _, max_copies = weighted_positions(distinct_rows, order_by, bucket_key, "copies", rows_per_bucket)
+    positioned, _, max_copies = weighted_positions(distinct_rows, order_by, ranges=ranges)
     return expand_positions(positioned, max_span=max_copies).drop("copies")
 
 
@@ -183,20 +181,3 @@ def nearest_rank_columns(value: str, total: int, quantiles: dict[str, float]) ->
         t = nearest_rank(q, total)
         out.append(F.min(F.when((F.col("pos_start") <= t) & (F.col("pos_end") >= t), F.col(value))).alias(name))
     return out
-
-
-def composite_key(*parts: tuple[Column, int]) -> Column:
-    """A double that never decreases along a lexicographic order of integer columns.
-
-    Each part is ``(column, bits)``: the column's values fit in ``bits`` bits once
-    shifted to be non-negative.  All parts but the last must fit in 53 bits
-    together, so only the final step rounds: the exact mixed-radix value is
-    rounded once to a double, and rounding never reverses an order.
-    """
-    if sum(bits for _, bits in parts[:-1]) > 53:
-        raise ValueError("all parts but the last must fit in 53 bits together")
-    key = None
-    for col, bits in parts:
-        shifted = col.cast("double") + float(1 << (bits - 1))
-        key = shifted if key is None else key * float(1 << bits) + shifted
-    return key

@@ -1,49 +1,39 @@
 """Operators over integer pairs ``(k, v)``: secondary sort, grouped report, per-key statistics.
 
 Order within a key is found with the distributed numbering of
-:mod:`skein.operators.ordering` on the composite key ``(k, v)``, so a key that
-holds a tenth of all pairs is spread over many range buckets rather than
-sorted by one task.
+:mod:`skein.operators.ordering` on ``(k, v)``, so a key that holds a tenth of all
+pairs is spread over many ranges rather than sorted by one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.operators.ordering import collapse_copies, composite_key, expand_positions, weighted_positions
+from skein.operators.ordering import collapse_copies, expand_positions, positions_within, weighted_positions
 
 SEPARATOR = "-------"
 
 
-def _pair_positions(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """Distinct pairs with the first and last place (``pos_start``, ``pos_end``) of their copies within k."""
-    counted = collapse_copies(pairs.select("k", "v"), ["k", "v"])
-    key = composite_key((F.col("k"), 32), (F.col("v"), 32))
-    positioned, _, max_copies = weighted_positions(counted, [F.asc("k"), F.asc("v")], key)
-    # Read twice below (group starts, then the join back), so computed once.
-    positioned = positioned.checkpoint(eager=True)
-    first = positioned.groupBy("k").agg(F.min("pos_start").alias("k_start"))
-    within_k = positioned.join(first, "k").select(
-        "k",
-        "v",
-        (F.col("pos_start") - F.col("k_start") + 1).alias("pos_start"),
-        (F.col("pos_end") - F.col("k_start") + 1).alias("pos_end"),
-    )
-    return within_k, max_copies
-
-
 def secondary_sort(pairs: DataFrame) -> DataFrame:
     """``k, v, seq``: pairs grouped by k, v ascending inside each group, seq 1..m per group."""
-    within_k, max_copies = _pair_positions(pairs)
-    return expand_positions(within_k, max_span=max_copies).select("k", "v", F.col("pos").alias("seq"))
+    counted = collapse_copies(pairs.select("k", "v"), ["k", "v"])
+    positioned, _, max_copies = positions_within(counted, "k", [F.asc("v")])
+    return expand_positions(positioned, max_span=max_copies).select("k", "v", F.col("pos").alias("seq"))
 
 
 def smallest_values_per_key(pairs: DataFrame, n: int = 3) -> DataFrame:
-    """``k, seq, v``: the ``n`` smallest values of each key, duplicates kept."""
-    within_k, _ = _pair_positions(pairs)
-    head = within_k.filter(F.col("pos_start") <= n).withColumn("pos_end", F.least("pos_end", F.lit(n)))
-    return expand_positions(head, max_span=n).select("k", F.col("pos").cast("int").alias("seq"), "v")
+    """``k, seq, v``: the ``n`` smallest values of each key, duplicates kept.
+
+    Each task sends at most ``n`` distinct values per key, however many pairs a key has.
+    """
+    counted = collapse_copies(pairs.select("k", "v"), ["k", "v"])
+    by_value = Window.partitionBy("k").orderBy("v")
+    head = counted.withColumn("rank", F.row_number().over(by_value)).filter(F.col("rank") <= n)
+    end = F.sum("copies").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = head.withColumn("pos_end", end).withColumn("pos_start", F.col("pos_end") - F.col("copies") + 1)
+    cut = placed.filter(F.col("pos_start") <= n).withColumn("pos_end", F.least("pos_end", F.lit(n).cast("bigint")))
+    return expand_positions(cut, max_span=n).select("k", F.col("pos").cast("int").alias("seq"), "v")
 
 
 def grouped_report(pairs: DataFrame) -> DataFrame:
@@ -53,8 +43,7 @@ def grouped_report(pairs: DataFrame) -> DataFrame:
         "k", F.lit(0).alias("v"), F.lit(1).cast("bigint").alias("copies"), "tag"
     )
     rows = counted.unionByName(headers)
-    key = composite_key((F.col("k"), 32), (F.col("tag"), 1), (F.col("v"), 32))
-    positioned, _, max_copies = weighted_positions(rows, [F.asc("k"), F.asc("tag"), F.asc("v")], key)
+    positioned, _, max_copies = weighted_positions(rows, [F.asc("k"), F.asc("tag"), F.asc("v")])
     text = F.when(F.col("tag") == 0, F.lit(SEPARATOR)).otherwise(
         F.concat(F.col("k").cast("string"), F.lit("\t"), F.col("v").cast("string"))
     )

@@ -1,4 +1,4 @@
-"""File similarity over word sets: an exact Jaccard join, duplicate clusters and MinHash LSH.
+"""File similarity over word sets: an exact Jaccard join, duplicate clusters and banded MinHash.
 
 Comparing every pair of files is quadratic, so the exact join uses prefix
 filtering: order each file's words by global rarity (fewest files first); two
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.ml.feature import HashingTF, MinHashLSH
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +60,11 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
         )
         .distinct()
     )
+    return _verified(candidates, sets, t)
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
+    """``file_a, file_b, jaccard`` of the candidate pairs (with both sizes) whose similarity is at least ``t``."""
     xa, xb = sets.alias("xa"), sets.alias("xb")
     common = (
         candidates.join(xa, F.col("file_a") == F.col("xa.file"))
@@ -69,7 +73,7 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("common"))
     )
     union = F.col("size_a") + F.col("size_b") - F.col("common")
-    return common.filter(F.col("common") * den >= union * num).select(
+    return common.filter(F.col("common") * t.denominator >= union * t.numerator).select(
         "file_a", "file_b", (F.col("common") / union).alias("jaccard")
     )
 
@@ -100,30 +104,39 @@ def similar_clusters(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     return duplicate_clusters(links.unionByName(copies))
 
 
-def similar_pairs_approx(
-    sets: DataFrame,
-    min_jaccard: float = 0.7,
-    num_hash_tables: int = 8,
-    num_features: int = 1 << 24,
-    seed: int = 17,
-) -> DataFrame:
-    """``file_a, file_b, jaccard``: MinHash LSH candidates with Jaccard >= ``min_jaccard``.
-
-    Word sets are hashed into sparse binary vectors; each of ``num_hash_tables``
-    MinHash functions puts a pair with similarity J in one bucket with
-    probability J, so a pair at J >= 0.9 is missed with probability at most
-    0.1 ** num_hash_tables.  Candidates are scored on their hashed sets, which
-    equal the word sets up to rare hash collisions.
+def min_hash_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``file, size, band, key``: one key per band of ``rows`` MinHash values of a file's word set.
+
+    Two files share a band's key with probability J ** rows for Jaccard similarity J.
     """
-    docs = sets.groupBy("file").agg(F.collect_set("word").alias("words"))
-    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True).transform(docs)
-    # Both sides of the self-join read the vectors: build them once.
+    hashed = sets.select("file", F.xxhash64("word").alias("h"))
+    least = [F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(bands * rows)]
+    signatures = hashed.groupBy("file").agg(F.count(F.lit(1)).alias("size"), *least)
+    keys = F.array(*(F.xxhash64(*(f"m{i}" for i in range(b * rows, (b + 1) * rows))) for b in range(bands)))
+    return signatures.select("file", "size", keys.alias("keys")).select("file", "size", F.posexplode("keys").alias("band", "key"))
+
+
+def similar_pairs_approx(sets: DataFrame, min_jaccard: float = 0.7, bands: int = 20, rows: int = 5) -> DataFrame:
+    """``file_a, file_b, jaccard``: pairs that share a MinHash band and have Jaccard similarity >= ``min_jaccard``.
+
+    With 20 bands of 5 values, a pair at similarity 0.9 is missed about twice in 10^8,
+    and of pairs at 0.13 fewer than one in a thousand is compared.  Compared pairs get
+    their exact similarity.
+    """
+    # Read for the signatures and for both sides of the comparison.
     checkpoint_root(sets.sparkSession)
-    vectors = hashed.select("file", "features").checkpoint(eager=True)
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=num_hash_tables, seed=seed).fit(vectors)
-    joined = model.approxSimilarityJoin(vectors, vectors, 1.0 - min_jaccard, distCol="distance")
-    return joined.filter(F.col("datasetA.file") < F.col("datasetB.file")).select(
-        F.col("datasetA.file").alias("file_a"),
-        F.col("datasetB.file").alias("file_b"),
-        (1.0 - F.col("distance")).alias("jaccard"),
+    sets = sets.checkpoint(eager=True)
+    keyed = min_hash_bands(sets, bands, rows).checkpoint(eager=True)
+    a, b = keyed.alias("a"), keyed.alias("b")
+    candidates = (
+        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")))
+        .filter(F.col("a.file") < F.col("b.file"))
+        .select(
+            F.col("a.file").alias("file_a"),
+            F.col("b.file").alias("file_b"),
+            F.col("a.size").alias("size_a"),
+            F.col("b.size").alias("size_b"),
+        )
+        .distinct()
     )
+    return _verified(candidates, sets, Fraction(str(min_jaccard)))

@@ -25,6 +25,7 @@ from skein.operators.ordering import (
     weighted_positions,
 )
 from skein.operators.records import http_status
+from skein.session import checkpoint_root
 
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
@@ -103,7 +104,6 @@ def phones_by_total(totals: DataFrame) -> DataFrame:
         totals.select(*cols),
         cols,
         [F.desc("sum_flow"), F.asc("phone")],
-        -F.col("sum_flow").cast("double"),
     )
     return numbered.select("pos", *cols)
 
@@ -119,7 +119,6 @@ def traffic_sorted(records: DataFrame) -> DataFrame:
         records.select(*cols),
         cols,
         [F.desc("sum_flow"), F.asc("phone"), F.asc("up_flow"), F.asc("down_flow")],
-        -F.col("sum_flow").cast("double"),
     )
     return numbered.select("pos", *cols)
 
@@ -127,7 +126,7 @@ def traffic_sorted(records: DataFrame) -> DataFrame:
 def sum_flow_positions(totals: DataFrame):
     """Distinct per-phone totals with the positions they cover in ascending order, and the phone count."""
     counted = collapse_copies(totals.select("sum_flow"), ["sum_flow"])
-    positioned, phones, _ = weighted_positions(counted, [F.asc("sum_flow")], F.col("sum_flow"))
+    positioned, phones, _ = weighted_positions(counted, [F.asc("sum_flow")])
     return positioned, phones
 
 
@@ -140,6 +139,9 @@ def traffic_quantiles(totals: DataFrame) -> DataFrame:
 
 def heavy_phones(totals: DataFrame, q: float = 0.99) -> DataFrame:
     """``phone, up_flow, down_flow, sum_flow`` of phones at or above the nearest-rank ``q`` percentile."""
+    # Read for the percentile and for the result: add up the log once.
+    checkpoint_root(totals.sparkSession)
+    totals = totals.checkpoint(eager=True)
     positioned, phones = sum_flow_positions(totals)
     if phones == 0:
         return totals.limit(0)

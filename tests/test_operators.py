@@ -54,16 +54,38 @@ def test_file_names_are_decoded(spark, scratch):
 # ----------------------------------------------------------------------------- global numbering
 
 
-def test_number_rows_many_buckets_and_hot_value(spark):
+def test_number_rows_many_ranges_and_hot_value(spark):
     rng = random.Random(5)
     # A third of the rows hold one value, the rest are spread out.
     values = [7] * 3000 + [rng.randint(-50, 50) for _ in range(6000)]
     df = spark.createDataFrame([(v,) for v in values], "value int")
-    numbered = ordering.number_rows(df, ["value"], [F.asc("value")], F.col("value"), rows_per_bucket=10)
+    numbered = ordering.number_rows(df, ["value"], [F.asc("value")], ranges=10)
     got = sorted((r["pos"], r["value"]) for r in numbered.collect())
     assert got == list(enumerate(sorted(values), start=1))
 
 
+def test_equal_totals_spread_over_many_ranges(spark):
+    df = spark.range(4000).select(F.lit(5).alias("total"), F.col("id"))
+    ranged = ordering.in_ranges(df, [F.desc("total"), F.asc("id")], ranges=16)
+    sizes = [r["count"] for r in ranged.groupBy("_range").count().collect()]
+    assert len(sizes) >= 12 and max(sizes) < 1000
+
+
+def test_positions_within_groups_that_cover_many_ranges(spark):
+    rng = random.Random(6)
+    # One key holds half of all pairs, so it covers whole ranges; others begin and end inside one.
+    pairs = [(3, rng.randint(-300, 300)) for _ in range(1500)] + [(rng.randint(0, 40), rng.randint(-9, 9)) for _ in range(1500)]
+    counted = ordering.collapse_copies(spark.createDataFrame(pairs, "k int, v int"), ["k", "v"])
+    for ranges in (1, 7, 60):
+        positioned = ordering.positions_within(counted, "k", [F.asc("v")], ranges=ranges)
+        assert positioned.total == len(pairs)
+        got = sorted((r["k"], r["pos"], r["v"]) for r in ordering.expand_positions(positioned.frame).collect())
+        want = []
+        for k in sorted({k for k, _ in pairs}):
+            want += [(k, i, v) for i, v in enumerate(sorted(v for key, v in pairs if key == k), start=1)]
+        assert got == want
+
+
 def test_expand_positions_chunks_large_runs(spark):
     df = spark.createDataFrame([(1, 1, 10), (2, 11, 11), (3, 12, 30)], "id int, pos_start bigint, pos_end bigint")
     got = sorted((r["pos"], r["id"]) for r in ordering.expand_positions(df, chunk=4).collect())
@@ -192,6 +214,15 @@ def test_similar_pairs_approx_bounds(spark):
 # ----------------------------------------------------------------------------- sketches
 
 
+def test_few_unlike_files_share_a_band(spark):
+    rng = random.Random(9)
+    # Any two of these sets have a similarity of about 0.14.
+    rows = [(f"f{i:03}", f"w{w}") for i in range(120) for w in rng.sample(range(400), 100)]
+    keyed = similarity.min_hash_bands(spark.createDataFrame(rows, "file string, word string"), 20, 5)
+    met = Counter((r["band"], r["key"]) for r in keyed.collect())
+    assert sum(n * (n - 1) // 2 for n in met.values()) < 0.02 * 120 * 119 / 2
+
+
 def test_heavy_hitters_error_bound(spark):
     rng = random.Random(4)
     toks = [f"w{min(int(rng.paretovariate(1.1)), 5000)}" for _ in range(20000)]
@@ -225,9 +256,9 @@ def test_approx_flow_quantiles_rank_error(spark):
         assert lo - 0.001 * n <= target <= hi + 0.001 * n
 
 
-def test_number_rows_beyond_the_quantile_grid(spark):
+def test_number_rows_with_a_range_for_every_two_rows(spark):
     values = [(i * 7919) % 3001 - 1500 for i in range(3001)] + [0] * 50
     df = spark.createDataFrame([(v,) for v in values], "value int")
-    numbered = ordering.number_rows(df, ["value"], [F.asc("value")], F.col("value"), rows_per_bucket=2)
+    numbered = ordering.number_rows(df, ["value"], [F.asc("value")], ranges=1500)
     got = sorted((r["pos"], r["value"]) for r in numbered.collect())
     assert got == list(enumerate(sorted(values), start=1))
