@@ -1,29 +1,17 @@
-"""Approximate aggregates with stated error bounds: distinct counts and heavy hitters.
+"""Approximate aggregates with stated error bounds: distinct counts and frequent words.
 
-``approx_distinct_words`` uses Spark's HyperLogLog++ aggregate.  ``heavy_hitters``
-is a mergeable Misra-Gries summary: every task counts its own tokens and keeps
-only its ``capacity`` largest counters after subtracting the next count, which
-undercounts any word by at most ``task_tokens / (capacity + 1)``.  The summaries
-are summed with one small shuffle (at most ``capacity`` rows per task), so the
-total undercount is at most ``T / (capacity + 1)`` for T tokens, whatever the
-vocabulary size.
+Both are built-in sketches that are merged from partial ones of fixed size, so
+neither the vocabulary nor one frequent word makes a task large.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.operators.words import words
-from skein.session import checkpoint_root
-
-# Python workers may not have this package on their path: ship these functions by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.0075) -> DataFrame:
@@ -31,55 +19,20 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.0075) -> DataFrame:
     return words(lines, "whitespace").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            for word, c in pdf["word"].value_counts(sort=False).items():
-                counts[word] = counts.get(word, 0) + int(c)
-            if len(counts) > 4 * capacity:
-                counts = _reduce(counts, capacity)
-        counts = _reduce(counts, capacity)
-        # One extra row with a null word carries the task's token count.
-        yield pd.DataFrame(
-            {"word": list(counts.keys()) + [None], "n": pd.Series(list(counts.values()) + [seen], dtype="int64")}
-        )
-
-    return summarize
-
-
-def _reduce(counts: dict[str, int], capacity: int) -> dict[str, int]:
-    """Keep the ``capacity`` largest counters, each lowered by the (capacity+1)-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {w: c - cut for w, c in counts.items() if c > cut}
-
-
-def _summaries(tokens: DataFrame, capacity: int) -> DataFrame:
-    """Per-task Misra-Gries counters summed by word; the null word holds the total token count."""
-    summaries = tokens.select("word").mapInPandas(_misra_gries(capacity), schema="word string, n bigint")
-    return summaries.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def heavy_hitters(tokens: DataFrame, capacity: int) -> DataFrame:
-    """``word, n``: Misra-Gries estimates, each at most ``T / (capacity + 1)`` below the true count."""
-    return _summaries(tokens, capacity).filter(F.col("word").isNotNull())
-
-
 def approx_top_words(lines: DataFrame, report_share: float = 0.001, error_share: float = 0.0001) -> DataFrame:
     """``word, n``: tokens holding at least ``report_share`` of all tokens, counts within ``error_share``.
 
     A word is reported when its estimate reaches ``report_share - error_share``
     of the total, so no word at ``report_share`` is missed, and no word below
-    ``report_share - error_share`` appears.
+    ``report_share - 2 * error_share`` appears.
     """
-    capacity = int(1 / error_share)
-    # One pass over the tokens: the summaries (at most ``capacity`` rows per task) also carry the total.
-    checkpoint_root(lines.sparkSession)
-    summed = _summaries(words(lines, "whitespace"), capacity).checkpoint(eager=True)
-    total = summed.filter(F.col("word").isNull()).first()
-    floor = (report_share - error_share) * (total["n"] if total else 0)
-    return summed.filter(F.col("word").isNotNull() & (F.col("n") >= F.lit(floor)))
+    floor = report_share - error_share
+    # A frequent-items sketch with room for m words errs by at most 3.5 / m of the total.
+    tracked = math.ceil(3.5 / error_share)
+    # Estimates are never too low by themselves, and add up to little more than the total.
+    most = math.ceil(2 / floor)
+    top = words(lines, "whitespace").agg(
+        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    found = top.select("total", F.inline("top"))
+    return found.filter(F.col("count") >= F.col("total") * floor).select(F.col("item").alias("word"), F.col("count").alias("n"))

@@ -223,17 +223,19 @@ def test_few_unlike_files_share_a_band(spark):
     assert sum(n * (n - 1) // 2 for n in met.values()) < 0.02 * 120 * 119 / 2
 
 
-def test_heavy_hitters_error_bound(spark):
+def test_top_words_among_more_words_than_the_sketch_holds(spark):
     rng = random.Random(4)
-    toks = [f"w{min(int(rng.paretovariate(1.1)), 5000)}" for _ in range(20000)]
-    df = spark.createDataFrame([(t,) for t in toks], "word string").repartition(4)
-    capacity = 50
-    est = {r["word"]: r["n"] for r in sketches.heavy_hitters(df, capacity).collect()}
-    true = Counter(toks)
-    bound = len(toks) / (capacity + 1)
-    for w, c in true.items():
-        e = est.get(w, 0)
-        assert c - bound <= e <= c
+    # A heavy tail: most of the words occur once, so the sketch has to forget many.
+    common = [f"w{min(int(rng.paretovariate(1.1)), 5000)}" for _ in range(200_000)]
+    tokens = common + [f"once{i}" for i in range(200_000)]
+    rng.shuffle(tokens)
+    lines = [(" ".join(tokens[i : i + 100]),) for i in range(0, len(tokens), 100)]
+    df = spark.createDataFrame(lines, "line string").repartition(4)
+    found = {r["word"]: r["n"] for r in sketches.approx_top_words(df).collect()}
+    true = Counter(tokens)
+    assert all(w in found for w, c in true.items() if c >= 0.001 * len(tokens))
+    assert all(true[w] >= 0.0008 * len(tokens) for w in found)
+    assert all(abs(n - true[w]) <= 0.0001 * len(tokens) for w, n in found.items())
 
 
 def test_approx_distinct_words_within_two_percent(spark):

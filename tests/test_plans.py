@@ -1,7 +1,7 @@
 """Plan-level properties that keep the queries scalable.
 
 * No row-at-a-time Python UDF anywhere; vectorized Python only where Spark has
-  no built-in (Unicode folding, the heavy-hitter summary).
+  no built-in (Unicode folding).
 * No window without PARTITION BY except over a top-k result of at most k rows.
 * Scans read only the columns a query needs.
 """
@@ -21,7 +21,7 @@ QUERIES = {
     for name, fn in vars(m).items()
     if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == m.__name__
 }
-VECTORIZED_PYTHON = {"normalized_word_count", "normalized_distinct_lines", "ambiguous_names", "approx_top_words"}
+VECTORIZED_PYTHON = {"normalized_word_count", "normalized_distinct_lines", "ambiguous_names"}
 TOP_K = {"top_words", "top_students"}
 
 
