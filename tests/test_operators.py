@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skein.operators import ordering, pairs, similarity, sketches, traffic
+from skein.operators import models, ordering, pairs, similarity, sketches, traffic
 from skein.sources.text_files import read_lines, read_lines_with_file
 
 
@@ -264,3 +264,10 @@ def test_number_rows_with_a_range_for_every_two_rows(spark):
     numbered = ordering.number_rows(df, ["value"], [F.asc("value")], ranges=1500)
     got = sorted((r["pos"], r["value"]) for r in numbered.collect())
     assert got == list(enumerate(sorted(values), start=1))
+
+
+def test_a_single_phone_gets_a_segment(spark):
+    row = [("139", "a.example", 0, 10, 20), ("139", "", 7_200_000, 1, 2)]
+    df = spark.createDataFrame(row, "phone string, host string, report_ms bigint, up_flow bigint, down_flow bigint")
+    (got,) = models.phone_segments(df).collect()
+    assert (got["phone"], got["lines"], got["active_hours"], got["hosts"]) == ("139", 2, 2, 1)
