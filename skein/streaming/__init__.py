@@ -1 +1 @@
-"""Incremental jobs over landing folders: running counts, upserted totals, late-data handling."""
+"""Incremental jobs over landing folders: running counts, merged totals, late-data handling."""

@@ -15,6 +15,8 @@ checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +26,15 @@ from skein.operators.records import parse_traffic_events, parse_traffic_log, rej
 from skein.operators.traffic import HOUR_MS, utc_hour
 from skein.operators.words import term_file_counts, words
 from skein.sinks.tables import conform
-from skein.streaming.tables import read_if_exists, read_slot, upsert_sums, write_batch_partition, write_slot
+from skein.streaming.tables import (
+    add_sums,
+    own_table,
+    read_if_exists,
+    read_slot,
+    read_sums,
+    write_batch_partition,
+    write_slot,
+)
 
 RAW_LINES = StructType(
     [
@@ -46,6 +56,7 @@ FLOW_TABLE = StructType(
         StructField("landed_at", TimestampType(), True),
     ]
 )
+VOLUMES = ["up_flow", "down_flow", "sum_flow"]
 REJECTS = StructType(
     [
         StructField("path", StringType(), False),
@@ -82,6 +93,22 @@ def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
     return writer.start()
 
 
+def _start_merging(
+    source: DataFrame, merge: Callable[[DataFrame, int], None], table: str, checkpoint: str, trigger: str | None
+) -> StreamingQuery:
+    """Start a stream that merges each batch into ``table``, which no other checkpoint may have written."""
+    owned = False
+
+    def merge_own(batch: DataFrame, batch_id: int) -> None:
+        nonlocal owned
+        if not owned:
+            own_table(batch.sparkSession, table)
+            owned = True
+        merge(batch, batch_id)
+
+    return _start(source.writeStream.foreachBatch(merge_own), checkpoint, trigger)
+
+
 def _use_rocksdb_state(spark: SparkSession) -> None:
     # Large keyed state (all words, all lines) belongs in RocksDB, not on the JVM heap.
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -153,11 +180,13 @@ def flow_totals_stream(
     totals: str,
     rejects: str,
     checkpoint: str,
-    buckets: int = 64,
     trigger: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Per-phone traffic totals upserted into ``totals`` after each batch; malformed lines go to ``rejects``."""
+    """Per-phone traffic totals merged into ``totals`` after each batch; malformed lines go to ``rejects``.
+
+    Read the totals with :func:`read_flow_totals`.
+    """
     source = read_landing(spark, landing, FLOW_LINES, "parquet", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -166,16 +195,16 @@ def flow_totals_stream(
         deltas = parsed.filter(F.col("reason").isNull()).groupBy("phone").agg(
             F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"), F.sum("sum_flow").alias("sum_flow")
         )
-        upsert_sums(session, totals, deltas, ["phone"], ["up_flow", "down_flow", "sum_flow"], batch_id, buckets)
+        add_sums(session, totals, deltas, ["phone"], VOLUMES, batch_id)
         write_batch_partition(conform(rejected(parsed), REJECTS), rejects, batch_id)
         parsed.unpersist()
 
-    return _start(source.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return _start_merging(source, merge, totals, checkpoint, trigger)
 
 
 def read_flow_totals(spark: SparkSession, totals: str) -> DataFrame:
     """The current ``phone, up_flow, down_flow, sum_flow`` table written by :func:`flow_totals_stream`."""
-    return spark.read.parquet(totals).select("phone", "up_flow", "down_flow", "sum_flow")
+    return read_sums(spark, totals, ["phone"], VOLUMES)
 
 
 # ----------------------------------------------------------------------------- hourly traffic with lateness
@@ -259,7 +288,7 @@ def hourly_traffic_stream(
         combined.unpersist()
         events.unpersist()
 
-    return _start(source.writeStream.foreachBatch(advance), checkpoint, trigger)
+    return _start_merging(source, advance, output, checkpoint, trigger)
 
 
 def read_hourly_traffic(spark: SparkSession, output: str, state: str, include_open: bool = True) -> DataFrame:
@@ -316,14 +345,14 @@ def inverted_index_merge(
     landing: str,
     table: str,
     checkpoint: str,
-    buckets: int = 64,
     trigger: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep a ``word, file, n`` table current by merging in newly landed files.
 
     Each batch counts only lines not merged before, by path and offset, so a file
-    delivered twice, in parts or out of order changes nothing, and upserts the counts by ``(word, file)`` into hash buckets of the table.
+    delivered twice, in parts or out of order changes nothing.  Read the counts with
+    :func:`read_term_file_counts`.
     """
     source = read_landing(spark, landing, RAW_LINES, "parquet", max_files_per_trigger)
     seen_path = f"{table}_seen"
@@ -332,16 +361,16 @@ def inverted_index_merge(
         session = batch.sparkSession
         # Read twice (counts, then the file list); a lost block is recomputed from the batch's files.
         fresh = _unseen_rows(session, batch, seen_path, batch_id).persist()
-        upsert_sums(session, table, term_file_counts(fresh), ["word", "file"], ["n"], batch_id, buckets)
+        add_sums(session, table, term_file_counts(fresh), ["word", "file"], ["n"], batch_id)
         _remember(fresh, seen_path, batch_id)
         fresh.unpersist()
 
-    return _start(source.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return _start_merging(source, merge, table, checkpoint, trigger)
 
 
 def read_term_file_counts(spark: SparkSession, table: str) -> DataFrame:
     """The current ``word, file, n`` table written by :func:`inverted_index_merge`."""
-    return spark.read.parquet(table).select("word", "file", "n")
+    return read_sums(spark, table, ["word", "file"], ["n"])
 
 
 def flow_ingest_incremental(
@@ -371,7 +400,7 @@ def flow_ingest_incremental(
         _remember(parsed, seen_path, batch_id)
         parsed.unpersist()
 
-    return _start(source.writeStream.foreachBatch(ingest), checkpoint, trigger)
+    return _start_merging(source, ingest, table, checkpoint, trigger)
 
 
 def read_flow_table(spark: SparkSession, table: str) -> DataFrame:

@@ -1,16 +1,16 @@
-"""Parquet tables maintained by streaming jobs: keyed upserts and per-batch partitions.
-
-Without a transactional table format, a keyed table is kept as parquet
-partitioned by a hash ``bucket`` of its key.  A merge rewrites only the buckets
-holding changed keys (dynamic partition overwrite), and every row remembers the
-last micro-batch folded into it (``last_batch``), so replaying a batch after a
-failure adds nothing twice.
+"""Parquet tables maintained by streaming jobs: keyed sums and per-batch partitions.
 
 Per-batch outputs (rejects, emitted rows) are written to ``batch=<id>``
 partitions with dynamic overwrite, which makes a replayed batch replace its own
-earlier attempt.  State that only the next batch needs (open hours, the
-frontier) lives in two alternating slots, so it never grows with the number of
-batches.
+earlier attempt.
+
+A table of sums by key is kept the same way: each batch adds a partition with
+the sums of its own rows, so it touches nothing written before, and the reader
+adds up the partitions.  To keep their number low, every :data:`FOLD` partitions
+are added up into one of the next level, which then stands for them.
+
+State that only the next batch needs (open hours, the frontier) lives in two
+alternating slots, so it never grows with the number of batches.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.session import checkpoint_root
+#: Partitions of a table of sums that are added up into one of the next level.
+FOLD = 16
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -48,54 +49,51 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, within: Seque
     )
 
 
-def upsert_sums(
-    spark: SparkSession,
-    path: str,
-    deltas: DataFrame,
-    keys: Sequence[str],
-    values: Sequence[str],
-    batch_id: int,
-    buckets: int = 64,
+def own_table(spark: SparkSession, path: str) -> None:
+    """Tie the table at ``path`` to the running stream, or raise if it belongs to another.
+
+    Each checkpoint numbers its batches from 0, so a second one would replace the
+    partitions of the first.  The owner is kept beside the table.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    owner = read_if_exists(spark, f"{path}_stream")
+    if owner is None:
+        spark.createDataFrame([(stream,)], "stream string").coalesce(1).write.parquet(f"{path}_stream")
+    elif owner.first()["stream"] != stream:
+        raise ValueError(f"{path} was written from another checkpoint: continue with that one, or name a new table")
+
+
+def _summed(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def add_sums(
+    spark: SparkSession, path: str, deltas: DataFrame, keys: Sequence[str], values: Sequence[str], batch_id: int
 ) -> None:
-    """Add ``deltas`` (one row per key) to the summed ``values`` of the table at ``path``.
+    """Add a batch's ``deltas`` (one row per key) to the summed ``values`` of the table at ``path``.
 
-    Keys not yet in the table are inserted.  Only the hash buckets holding a
-    changed key are read and rewritten.  A key whose ``last_batch`` is already
-    ``batch_id`` or later has seen this batch and keeps its values.
+    Only new partitions are written.  The same batch again replaces its own.
     """
-    checkpoint_root(spark)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    d = deltas.select(*keys, *[F.col(v).alias(f"d_{v}") for v in values]).withColumn("bucket", bucket)
-    touched = [r["bucket"] for r in d.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    old = read_if_exists(spark, path)
-    if old is None:
-        merged = d.select(
-            *keys, *[F.col(f"d_{v}").alias(v) for v in values], F.lit(batch_id).cast("bigint").alias("last_batch"), "bucket"
-        )
-    else:
-        o = old.filter(F.col("bucket").isin(touched))
-        joined = o.join(d, [*keys, "bucket"], "full_outer")
-        seen = F.coalesce(F.col("last_batch") >= batch_id, F.lit(False))
-        has_delta = F.col(f"d_{values[0]}").isNotNull()
-        merged = joined.select(
-            *keys,
-            *[
-                (F.coalesce(F.col(v), F.lit(0)) + F.when(seen, F.lit(0)).otherwise(F.coalesce(F.col(f"d_{v}"), F.lit(0)))).alias(v)
-                for v in values
-            ],
-            F.when(has_delta & ~seen, F.lit(batch_id)).otherwise(F.col("last_batch")).cast("bigint").alias("last_batch"),
-            "bucket",
-        )
-    # Cut the lineage to the table before overwriting its buckets.
-    materialized = merged.checkpoint(eager=True)
-    (
-        materialized.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    write_batch_partition(deltas.select(*keys, *values), f"{path}/level=0", batch_id)
+    level, span = 1, FOLD
+    while (batch_id + 1) % span == 0:
+        below = read_if_exists(spark, f"{path}/level={level - 1}")
+        if below is not None:
+            recent = below.where((F.col("batch") > batch_id - span) & (F.col("batch") <= batch_id))
+            write_batch_partition(_summed(recent, keys, values), f"{path}/level={level}", batch_id)
+        level, span = level + 1, span * FOLD
+
+
+def read_sums(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The table written by :func:`add_sums`, one row per key."""
+    table = spark.read.parquet(path)
+    newest = {r["level"]: r["newest"] for r in table.groupBy("level").agg(F.max("batch").alias("newest")).collect()}
+    current = F.lit(False)
+    for level in newest:
+        # Partitions up to the newest one of a higher level are part of that level.
+        folded = max((n for other, n in newest.items() if other > level), default=-1)
+        current = current | ((F.col("level") == level) & (F.col("batch") > folded))
+    return _summed(table.where(current), keys, values)
 
 
 def write_slot(df: DataFrame, path: str, batch_id: int) -> None:

@@ -10,10 +10,11 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from skein.streaming import jobs
-from skein.streaming.tables import upsert_sums
+from skein.streaming import jobs, tables
 
 UTC = dt.timezone.utc
 
@@ -27,15 +28,30 @@ def run(query):
     assert query.exception() is None
 
 
-def test_upsert_replay_adds_nothing_twice(spark, scratch):
+def test_sums_replay_adds_nothing_twice_and_folds_keep_totals(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD", 2)
     table = str(scratch / "totals")
-    d0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
-    d1 = spark.createDataFrame([("a", 10), ("c", 5)], "k string, n bigint")
-    upsert_sums(spark, table, d0, ["k"], ["n"], 0, buckets=4)
-    upsert_sums(spark, table, d1, ["k"], ["n"], 1, buckets=4)
-    upsert_sums(spark, table, d1, ["k"], ["n"], 1, buckets=4)  # the same batch again, as after a failure
-    got = {r["k"]: r["n"] for r in spark.read.parquet(table).collect()}
-    assert got == {"a": 11, "b": 2, "c": 5}
+    want: Counter[str] = Counter()
+    for batch in range(5):
+        counts = {"a": batch + 1, f"k{batch}": 10}
+        deltas = spark.createDataFrame(list(counts.items()), "k string, n bigint")
+        before = {p: p.stat().st_mtime_ns for p in (scratch / "totals").rglob("*.parquet")}
+        for _ in range(1 + batch % 2):  # every other batch again, as after a failure
+            tables.add_sums(spark, table, deltas, ["k"], ["n"], batch)
+        assert all(p.stat().st_mtime_ns == t for p, t in before.items())  # earlier batches are left alone
+        want.update(counts)
+        got = tables.read_sums(spark, table, ["k"], ["n"]).collect()
+        assert sorted((r["k"], r["n"]) for r in got) == sorted(want.items())
+
+
+def test_a_table_takes_batches_of_one_checkpoint_only(spark, scratch):
+    landing, index = scratch / "landing", str(scratch / "index")
+    land(spark, [("a", 0, "x y")], "path string, offset bigint, line string", landing)
+    run(jobs.inverted_index_merge(spark, str(landing), index, str(scratch / "c1")))
+    run(jobs.inverted_index_merge(spark, str(landing), index, str(scratch / "c1")))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run(jobs.inverted_index_merge(spark, str(landing), index, str(scratch / "c2")))
+    assert jobs.read_term_file_counts(spark, index).count() == 2
 
 
 def test_word_count_and_distinct_lines_over_text_files_with_restarts(spark, scratch):
@@ -86,7 +102,7 @@ def test_flow_totals_stream_matches_batch(spark, scratch):
     ]
     for wave in waves:
         land(spark, wave, FLOW, landing)
-        run(jobs.flow_totals_stream(spark, str(landing), totals, str(scratch / "rejects"), str(scratch / "cp"), buckets=4))
+        run(jobs.flow_totals_stream(spark, str(landing), totals, str(scratch / "rejects"), str(scratch / "cp")))
     got = {r["phone"]: (r["up_flow"], r["down_flow"], r["sum_flow"]) for r in jobs.read_flow_totals(spark, totals).collect()}
     assert got == {"p": (21, 42, 63), "q": (5, 5, 10)}
 
