@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skein.llm.compression import quality_by_compression
 from skein.llm.decontamination import drop_contaminated
 from skein.llm.grades import grade, train_grades
-from skein.llm.near_duplicates import keep_one_of_each_group
+from skein.llm.near_duplicates import Similarity, keep_one_of_each_group
 from skein.llm.pieces import encode_pieces
 from skein.llm.queries import LEAST_TAIL, grade_ratings, table, vocabulary
 from skein.llm.ragged import bound_batches
@@ -35,9 +35,9 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group that shares at least 80% of its five-word shingles."""
     bound_batches(spark)
-    return keep_one_of_each_group(docs).select(docs.columns)
+    return keep_one_of_each_group(docs, Similarity(percent=80, width=5)).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,16 +37,16 @@ def rows():
     return [*enumerate(texts), (3, texts[3]), (None, texts[9])]
 
 
-def brute_components(rows):
+def brute_components(rows, percent=85, width=4):
     def shingles(text):
         w = WORD.findall((text or "").lower())
-        return frozenset(zip(*(w[i:] for i in range(4)))) if len(w) > 3 else frozenset([tuple(w)] if w else [])
+        return frozenset(zip(*(w[i:] for i in range(width)))) if len(w) >= width else frozenset([tuple(w)] if w else [])
 
     sets = [shingles(t) for _, t in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]) and group[i] != group[j]:
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]) and group[i] != group[j]:
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     lowest = {}
@@ -73,6 +73,17 @@ def test_one_of_each_group_stays(spark, rows):
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_pipeline_drops_copies_with_a_fifth_appended(spark, rows):
+    rng = random.Random(3)
+    words = [f"z{rng.randrange(5000)}" for _ in range(610)]
+    longer = [" ".join(words[:n]) for n in (500, 610)]
+    own = [(i, t) for i, t in rows[:-2]] + [(1000 + i, t) for i, t in enumerate(longer)]
+    docs = spark.createDataFrame(own, "doc_id long, text string")
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
+    assert kept & {1000, 1001} == {1000}
+    assert kept == {c for _, _, c in brute_components(own, 80, 5)}
+
+
 def test_likelihoods(spark, rows, monkeypatch):
     # So few shared words that most have to be joined.
     monkeypatch.setattr(language_model, "SHARED_WORDS", 50)
