@@ -3,13 +3,14 @@
 The model predicts a class of words from the two words before, and a word from its
 class.  Each frequent word is a class of its own; the others share classes by how
 they are spelled.  A context's vector is the sum of two learned vectors, one per
-word, and a class scores by its product with that vector.  Noise-contrastive
-estimation fits the vectors without summing over all classes.
+word, and a class scores by its product with that vector.
 
-Scores are normalised afterwards.  The exponent of a sum of two products is a product
-of exponents, so one matrix product gives the normaliser of every possible context.
+Scores are normalised.  The exponent of a sum of two products is a product of
+exponents, so one matrix product gives the normaliser of every possible context.
+The vectors are fitted to all training texts: tasks count which classes occur
+together, and these tables of fixed size hold all that the likelihood depends on.
 
-Word counts cover all training texts.  Counts of the most frequent words go to every
+Word counts cover all training texts as well.  Counts of the most frequent words go to every
 task; the other words of a text are joined with the table of counts.
 """
 
@@ -28,10 +29,11 @@ from skein.session import checkpoint_root
 
 #: Classes by spelling, and frequent words that are classes of their own (with the end of a text).
 SPELLED, FREQUENT = 256, 768
+CLASSES = FREQUENT + SPELLED
 #: Words whose counts every task gets, at most.
 SHARED_WORDS = 1_000_000
-#: Word triples the classes' vectors are fitted on, drawn from all training texts.
-TRIPLES = 1_500_000
+#: Triples of independent words added to those of the texts, so that rare pairs aren't taken as certain.
+INDEPENDENT = 10_000
 #: What is added to each word's count.
 ADDED = 0.1
 #: Key of the end of a text.
@@ -148,54 +150,65 @@ class Model:
         return self.earlier[a, c].astype(float) + self.before[b, c] - self.normaliser[a, b]
 
 
-def _add(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sum of ``values`` by row number, in the shape of ``table``."""
-    order = np.argsort(rows, kind="stable")
-    ranked = rows[order]
-    at = np.flatnonzero(np.diff(ranked, prepend=-1))
-    out = np.zeros_like(table)
-    out[ranked[at]] = np.add.reduceat(values[order], at, axis=0)
-    return out
+def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """How often classes occur together in the triples of all texts.
 
+    Three square tables: the earlier word with the predicted one, the word before with
+    the predicted one, and the earlier word with the word before.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-def train(
-    found: np.ndarray, *, size: int = 24, noise: int = 128, batch: int = 4096, rate: float = 0.1, seed: int = 5
-) -> Model:
-    """Fit class vectors to triples by noise-contrastive estimation.
-
-    For each batch, classes are drawn from their overall shares; the vectors learn to
-    tell the true class of each context from these.
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(3 * CLASSES**2, dtype=np.int64)
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                a, b, c = triples(*with_ends(part), shared.value)
+                for i, (row, column) in enumerate(((a, c), (b, c), (a, b))):
+                    np.add.at(total, (i * CLASSES + row) * CLASSES + column, 1)
+        cells = np.flatnonzero(total)
+        for i in range(0, len(cells), 100_000):
+            some = cells[i : i + 100_000]
+            yield pa.record_batch([pa.array(some), pa.array(total[some])], names=["cell", "n"])
+
+    cells = texts.select("text").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(3 * CLASSES**2)
+    out[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    return out.reshape(3, CLASSES, CLASSES)
+
+
+def train(pairs: np.ndarray, *, size: int = 24, steps: int = 80, rate: float = 0.1, seed: int = 5) -> Model:
+    """Fit class vectors to all triples that ``pairs`` were counted from.
+
+    A triple's score is a sum over two pairs of its classes, and its normaliser depends on
+    the third pair.  So the likelihood of all triples, and its slope, follow from the counts
+    of pairs alone.  Each step follows the slope over the whole training set.
     """
-    n = FREQUENT + SPELLED
     rng = np.random.default_rng(seed)
-    share = np.bincount(found[2], minlength=n) + 0.5
+    share = pairs[1].sum(axis=0) + 0.5
     share = share / share.sum()
-    offset = np.log(share * noise).astype(np.float32)
-    tables = [rng.normal(0, 0.1, (n, size)).astype(np.float32) for _ in range(3)]
+    # As if some more triples had been seen in which no word depends on another.
+    pairs = pairs + INDEPENDENT * np.outer(share, share)
+    with_earlier, with_before, contexts = (pairs / pairs[0].sum()).astype(np.float32)
+    tables = [rng.normal(0, 0.1, (CLASSES, size)).astype(np.float32) for _ in range(3)]
     tables.append(np.log(share).astype(np.float32)[:, None])
-    speed = [np.full_like(t, 1e-4) for t in tables]
-    order = rng.permutation(found.shape[1])
-    for start in range(0, len(order), batch):
-        a, b, c = found[:, order[start : start + batch]]
-        drawn = rng.choice(n, noise, p=share)
+    mean, spread = ([np.zeros_like(t) for t in tables] for _ in range(2))
+    for step in range(1, steps + 1):
         earlier, before, target, bias = tables
-        context = earlier[a] + before[b]
-        true = (context * target[c]).sum(axis=1) + bias[c, 0] - offset[c]
-        false = context @ target[drawn].T + bias[drawn, 0] - offset[drawn]
-        pull = (1 / (1 + np.exp(np.clip(true, -30, 30))))[:, None].astype(np.float32)
-        push = (-1 / (1 + np.exp(-np.clip(false, -30, 30)))).astype(np.float32)
-        on_context = pull * target[c] + push @ target[drawn]
-        rows = np.concatenate([c, drawn])
+        first, second = np.exp(earlier @ target.T), np.exp(before @ target.T + bias[:, 0])
+        weight = contexts / (first @ second.T)
+        on_first = with_earlier - first * (weight @ second)
+        on_second = with_before - second * (weight.T @ first)
         slopes = (
-            _add(earlier, a, on_context),
-            _add(before, b, on_context),
-            _add(target, rows, np.concatenate([pull * context, push.T @ context])),
-            _add(bias, rows, np.concatenate([pull, push.sum(axis=0)[:, None]])),
+            on_first @ target,
+            on_second @ target,
+            on_first.T @ earlier + on_second.T @ before,
+            on_second.sum(axis=0)[:, None],
         )
-        for table, slope, seen in zip(tables, slopes, speed, strict=True):
-            slope /= len(a)
-            seen += slope**2
-            table += rate * slope / np.sqrt(seen)
+        now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
+        for table, slope, m, v in zip(tables, slopes, mean, spread, strict=True):
+            m += 0.1 * (slope - m)
+            v += 0.01 * (slope**2 - v)
+            table += now * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     earlier, before, target, bias = tables
     first, second = earlier @ target.T, before @ target.T + bias[:, 0]
     total = np.exp(first) @ np.exp(second).T
@@ -203,27 +216,6 @@ def train(
     return Model(first / scale, second / scale, np.log(total) / scale)
 
 
-def draw_triples(texts: DataFrame, vocabulary: Vocabulary, wanted: int = TRIPLES) -> np.ndarray:
-    """About ``wanted`` triples, drawn evenly from all texts by hashes of words and places."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    limit = np.uint64(min(1.0, wanted / max(vocabulary.tokens, 1)) * (2**64 - 2**12))
-
-    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for part in slices(batch.column(1)):
-                keys, first = with_ends(part)
-                rows = batch.column(0).slice(done, len(part)).to_numpy()
-                place = np.repeat(rows, np.diff(first)) * 1_000_003 + np.arange(len(keys))
-                a, b, c = triples(keys, first, shared.value)[:, mix(keys + mix(place).view(np.int64)) < limit]
-                done += len(part)
-                yield pa.record_batch([pa.array((a << 40 | b << 20 | c).astype(np.int64))], names=["triple"])
-
-    numbered = texts.select(F.monotonically_increasing_id().alias("row"), "text")
-    packed = np.sort(numbered.mapInArrow(drawn, "triple long").toArrow()["triple"].to_numpy())
-    return np.stack([packed >> 40, packed >> 20 & 0xFFFFF, packed & 0xFFFFF])
-
-
 _PARTS = "row long, n_tokens long, n_known long, base double, model double, key long, times long"
 
 
@@ -246,7 +238,7 @@ def score_texts(
     training = rows.where(~F.col("held_out"))
     counts = count_words(training).checkpoint(eager=True)
     vocabulary = build_vocabulary(counts)
-    model = train(draw_triples(training, vocabulary))
+    model = train(count_pairs(training, vocabulary))
     shared = spark.sparkContext.broadcast((vocabulary, model))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +102,15 @@ def test_likelihoods(spark, rows, monkeypatch):
     assert language_model.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_language_model_learns_from_all_texts(spark):
+    docs = spark.range(20).select(F.repeat(F.lit("b a c a "), 25_000).alias("text"))
+    vocabulary = language_model.build_vocabulary(language_model.count_words(docs).checkpoint())
+    pairs = language_model.count_pairs(docs, vocabulary)
+    assert pairs.sum(axis=(1, 2)).tolist() == [vocabulary.tokens] * 3 == [20 * 100_001] * 3
+    a, c, end = vocabulary.classes(np.array([*language_model.with_ends(pa.array(["a c"]))[0]]))
+    assert (pairs[1][a, c], pairs[0][a, a], pairs[2][end, end]) == (20 * 25_000, 20 * 49_999, 20)
+
+
 def test_conversations_can_be_read_back(spark):
     # Made-up turns that try to forge control marks.
     rows = [
