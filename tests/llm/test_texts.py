@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skein.llm import pieces, token_counts
+from skein.llm import pieces, token_counts, url_filter
 from skein.llm.compression import quality_by_compression
 from skein.llm.decontamination import drop_contaminated, find_contamination
 from skein.llm.grades import grade, train_grades
@@ -151,6 +151,23 @@ def test_url_rules_and_words(spark):
     assert (got[0]["host"], got[0]["path"], got[5]["host"], got[4]["path"]) == ("b.a.org", "/x/1", "", "")
 
 
+def test_rare_url_words_count(spark, monkeypatch):
+    # Made-up hosts; "xanax" and "gardentools" are rarer than the words that every task gets.
+    urls = [
+        "http://xanax-shop.example/a", "http://gardentools.example/b", "http://x.example/gardentools/",
+        *[f"http://news-{w}.example/{w}/{i}" for i in range(9) for w in ("daily", "world", "sports")],
+    ]
+    pages = spark.createDataFrame([(i % 20, u) for i, u in enumerate([*urls, None])], "page_id long, url string")
+    fields = ("page_id", "host", "path", "verdict", "words")
+    whole, few = [], []
+    for got, most in ((whole, 100_000), (few, 3)):
+        monkeypatch.setattr(url_filter, "MAX_WORDS", most)
+        got += sorted(((*(r[f] for f in fields), round(r["score"], 9)) for r in judge_urls(pages, ()).collect()), key=str)
+    assert few == whole and len(few) == len(urls) + 1
+    assert {r[3] for r in few if r[1] == "xanax-shop.example"} == {"block"}
+    assert ["gardentools", "example", "b"] in [r[4] for r in few]
+
+
 def test_split_name():
     shares = {"cheap": -2.0, "pills": -2.0, "pill": -2.5, "heap": -3.0}
     assert split_name("cheappills", shares, -9.0) == ["cheap", "pills"]
