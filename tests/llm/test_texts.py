@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skein.llm import pieces, token_counts, url_filter
+from skein.llm import pieces, queries, token_counts, url_filter
 from skein.llm.compression import quality_by_compression
 from skein.llm.decontamination import drop_contaminated, find_contamination
 from skein.llm.grades import grade, train_grades
@@ -94,6 +94,12 @@ def test_pieces_restore_every_text(spark, docs):
         assert r["back"] == (r["text"] or "")
 
 
+def test_document_pieces_are_decoded(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = queries.document_pieces(spark, str(scratch)).collect()
+    assert len(rows) == docs.count() and all(r["restored"] for r in rows)
+
+
 def test_pieces_have_the_highest_score():
     vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     score = {vocabulary.spelled[int(i)].as_py().decode(): s for i, s in zip(vocabulary.ids, vocabulary.scores)}
