@@ -27,7 +27,7 @@ MARK = "▁"
 REMEMBERED = 150_000
 #: Words of a length searched at a time; bounds the working matrices.
 _ROWS = 10_000
-#: A word longer than this is searched in stretches of this length.
+#: Longer words are searched one by one, and not remembered.
 _LONGEST = 400
 
 # A text is cut before each run of spaces: no piece goes from a letter on into a space.
@@ -135,6 +135,10 @@ def encode_words(words: list[str], pieces: Pieces) -> list[bytes]:
     cuts = np.flatnonzero(np.diff(lengths[order])) + 1
     for group in np.split(order, cuts):
         size = int(lengths[group[0]]) if len(group) else 0
+        if size > _LONGEST:
+            for j in group:
+                out[j] = _encode_long(words[j], pieces)
+            continue
         for i in range(0, len(group) if size else 0, _ROWS):
             part = group[i : i + _ROWS]
             flat = "".join(words[j] for j in part).encode("utf-32-le")
@@ -176,6 +180,34 @@ def _with_bytes(letters: np.ndarray, back: list[int], chosen: list[int], pieces:
     return np.array(ids[::-1], dtype=np.int32).tobytes()
 
 
+def _encode_long(word: str, pieces: Pieces) -> bytes:
+    """The same search for one long word: pieces are looked up for many positions at a time."""
+    letters = np.frombuffer(word.encode("utf-32-le"), dtype=np.uint32)
+    best, back, chosen = [0.0], [1] * (len(letters) + 1), [-1] * (len(letters) + 1)
+    for start in range(0, len(letters), _ROWS):
+        low = max(0, start - pieces.longest + 1)
+        codes = mix(letters[low : start + _ROWS])
+        hashes, found = codes, []
+        for k in range(min(pieces.longest, len(codes))):
+            # Hashes of the substrings of length k + 1, by where they end.
+            hashes = hashes[:-1] * _FACTOR + codes[k:] if k else codes
+            at = np.minimum(np.searchsorted(pieces.keys, hashes), len(pieces.keys) - 1)
+            hit = np.flatnonzero((pieces.keys[at] == hashes) & (np.arange(len(hashes)) + low + k >= start))
+            found.append(np.stack([hit + low + k, np.full(len(hit), k), at[hit]]))
+        ends, lengths, at = (every := np.concatenate(found, axis=1))[:, np.argsort(every[0], kind="stable")]
+        steps = zip(ends.tolist(), lengths.tolist(), pieces.scores[at].tolist(), pieces.ids[at].tolist(), strict=True)
+        step = next(steps, None)
+        for end in range(start, min(start + _ROWS, len(letters))):
+            value = best[end] + pieces.unknown
+            while step and step[0] == end:
+                total = best[end - step[1]] + step[2]
+                if total > value:
+                    value, back[end + 1], chosen[end + 1] = total, step[1] + 1, step[3]
+                step = next(steps, None)
+            best.append(value)
+    return _with_bytes(letters, back, chosen, pieces)
+
+
 class Encoder:
     """Encodes texts and remembers the distinct words it has cut."""
 
@@ -189,8 +221,7 @@ class Encoder:
         if not text:
             return []
         # As in the vocabulary's training, a text starts with a space of its own.
-        parts = [_WORD.findall(part.replace(" ", MARK)) for part in f" {text}".split(MARK)]
-        return [[w[i : i + _LONGEST] for w in words for i in range(0, len(w), _LONGEST)] for words in parts]
+        return [_WORD.findall(part.replace(" ", MARK)) for part in f" {text}".split(MARK)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; an empty text has none."""
@@ -203,10 +234,14 @@ class Encoder:
             self._known.update(zip(new, encode_words(new, self._pieces), strict=True))
         known = self._known.__getitem__
         # A mark in the text is spelled in bytes, so that it isn't taken for a space.
-        return [
+        ids = [
             np.frombuffer(self._mark.join(b"".join(map(known, some)) for some in parts), dtype=np.int32)
             for parts in cut
         ]
+        for word in new:
+            if len(word) > _LONGEST:
+                del self._known[word]
+        return ids
 
 
 def decode(ids: np.ndarray, first: np.ndarray, pieces: Pieces) -> pa.Array:

@@ -113,6 +113,16 @@ def test_pieces_have_the_highest_score():
         assert sum(of[i] for i in ids.tolist()) == pytest.approx(best[-1])
 
 
+def test_long_words_are_cut_like_short_ones(monkeypatch):
+    vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["international" * 70, "xñ😀the" * 90, "a" * 401]
+    found = [ids.tolist() for ids in pieces.Encoder(vocabulary).encode(texts)]
+    monkeypatch.setattr(pieces, "_ROWS", 37)
+    assert found == [ids.tolist() for ids in pieces.Encoder(vocabulary).encode(texts)]
+    monkeypatch.setattr(pieces, "_LONGEST", 10_000)
+    assert found == [ids.tolist() for ids in pieces.Encoder(vocabulary).encode(texts)]
+
+
 def test_license_scan(spark):
     text = "GNU General Public License, version 3. CC-BY-NC 4.0; mit license\nMIT LICENSE gnu general public licenses"
     df = spark.createDataFrame([(text,), (None,), ("x" * 99,)], "text string")
