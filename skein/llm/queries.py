@@ -7,16 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.llm.alignment import align_tokens
 from skein.llm.compression import quality_by_compression
 from skein.llm.decontamination import find_contamination
 from skein.llm.grades import grade, train_grades
 from skein.llm.language_model import score_texts
 from skein.llm.licenses import license_scan
+from skein.llm.mixing import mix_sources
 from skein.llm.near_duplicates import near_duplicate_groups
 from skein.llm.pieces import decode_pieces, encode_pieces
 from skein.llm.ragged import bound_batches
 from skein.llm.token_counts import token_count
 from skein.llm.url_filter import Rule, judge_urls
+from skein.llm.whitening import whiten
 
 #: Hosts and paths decided by hand; the longest rule that fits a URL wins.
 URL_RULES = (
@@ -128,3 +131,22 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     encoded = table(spark, tables, "documents").select("doc_id", "text", encode_pieces(spark, "text", model).alias("pieces"))
     restored = decode_pieces(spark, "pieces", model) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", restored.alias("restored"))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document; sources weigh 5, 2, 1, repeating."""
+    return mix_sources(table(spark, tables, "documents"), (5, 2, 1), most=3)
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding along the eight directions of most variance, scaled to a variance of 1."""
+    white = whiten(table(spark, tables, "embeddings"), 8)
+    # Exact up to 2^63, which several million vectors reach; null beyond.
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How byte-level tokens and pieces of each document overlap."""
+    return align_tokens(
+        table(spark, tables, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    )
