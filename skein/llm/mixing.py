@@ -24,6 +24,8 @@ from skein.session import checkpoint_root
 WORD = r"[^\x20\x09-\x0D]+"
 #: Shorter documents are expected less often, in proportion to their length.
 FULL_LENGTH = 100
+#: Parts that a source's documents are spread over where they meet a figure of their source.
+_SPREAD = 32
 
 
 def _weighted_sources(words: DataFrame, weights: Sequence[float], most: int) -> DataFrame:
@@ -121,10 +123,13 @@ def mix_sources(
     missing = F.col("room") - F.col("used")
     last = (
         ranked.where(drawn & ~fits)
-        .join(used, "source")
+        .withColumn("part", F.col("pos_end") % _SPREAD)
+        .join(used.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))).cast("long")), ["source", "part"])
         .where(F.col("size") < 2 * missing)
+        .groupBy("source", "part")
+        .agg(F.min(F.struct(F.abs(missing - F.col("size")).alias("off"), "pos_end")).alias("best"))
         .groupBy("source")
-        .agg(F.min_by("pos_end", F.struct(F.abs(missing - F.col("size")), F.col("pos_end"))).alias("last"))
+        .agg(F.min("best")["pos_end"].alias("last"))
     )
     once_more = fits | (drawn & F.coalesce(F.col("pos_end") == F.col("last"), F.lit(False)))
     copies = (F.col("certain") + once_more.cast("long")).alias("copies")
