@@ -124,7 +124,7 @@ def mix_sources(
     last = (
         ranked.where(drawn & ~fits)
         .withColumn("part", F.col("pos_end") % _SPREAD)
-        .join(used.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))).cast("long")), ["source", "part"])
+        .join(used.withColumn("part", F.explode(F.array(*map(F.lit, range(_SPREAD))))), ["source", "part"])
         .where(F.col("size") < 2 * missing)
         .groupBy("source", "part")
         .agg(F.min(F.struct(F.abs(missing - F.col("size")).alias("off"), "pos_end")).alias("best"))
