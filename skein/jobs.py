@@ -14,6 +14,7 @@ Run them from Python, or from a shell::
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,19 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from skein.operators import grades, numbers, pairs, records, traffic, words
 from skein.operators import lines as line_ops
 from skein.operators.records import AREA_PREFIXES, LENIENT, OTHER_AREA, STRICT
+from skein.sinks.archive import archive_lines
 from skein.sinks.tables import write_table
 from skein.sinks.text import exists, run_stamp, write_routed_tsv, write_sorted_lines, write_sorted_tsv
-from skein.sources.text_files import read_lines
+from skein.sources.text_files import literal_path, read_lines
 from skein.streaming.jobs import FLOW_TABLE, REJECTS
 
 TRAFFIC_COLUMNS = ["phone", "up_flow", "down_flow", "sum_flow"]
 #: Areas that always get an output, even without phones.
 AREAS = sorted({*AREA_PREFIXES.values(), OTHER_AREA})
 
+#: Files with malformed lines that are read at a time.
+REJECT_FILES = 5_000
+
 _PLACE = [StructField("path", StringType(), False), StructField("offset", LongType(), False)]
 INTEGER_TABLE = StructType([*_PLACE, StructField("value", IntegerType(), False)])
 SCORE_TABLE = StructType([*_PLACE, StructField("name", StringType(), False), StructField("score", IntegerType(), False)])
@@ -50,6 +55,7 @@ def _parsed_lines(
     rejects: str | None,
     with_offset: bool = False,
     with_landed_at: bool = False,
+    recursive: bool = False,
 ) -> DataFrame:
     """Parse the input lines; in lenient mode also write the malformed ones with path and offset."""
     if on_error not in (STRICT, LENIENT):
@@ -58,15 +64,30 @@ def _parsed_lines(
     for path in [output, *([_rejects_path(output, rejects)] if on_error == LENIENT else [])]:
         if exists(spark, path):
             raise FileExistsError(f"{path} already exists")
-    lines = read_lines(
-        spark, input_dir, with_offset=with_offset or on_error == LENIENT, with_landed_at=with_landed_at
+    parsed = parse(
+        read_lines(spark, input_dir, with_offset=with_offset, with_landed_at=with_landed_at, recursive=recursive)
     )
-    parsed = parse(lines)
     if on_error == LENIENT:
-        write_table(records.rejected(parsed), _rejects_path(output, rejects), REJECTS)
+        _write_rejects(parsed, parse, _rejects_path(output, rejects), with_offset)
     return records.valid(parsed, on_error)
 
 
+def _write_rejects(parsed: DataFrame, parse: Callable[[DataFrame], DataFrame], path: str, with_offset: bool) -> None:
+    """Write the malformed lines of ``parsed`` with their offsets.
+
+    Offsets take a pass over all lines of a file.  Where the job itself has no use for them,
+    only the files that hold a malformed line are read for that, some thousand at a time.
+    """
+    if with_offset:
+        write_table(records.rejected(parsed), path, REJECTS)
+        return
+    spark = parsed.sparkSession
+    write_table(spark.createDataFrame([], REJECTS), path, REJECTS)
+    found = records.rejected(parsed, ["path"]).distinct().toLocalIterator()
+    while files := [literal_path(r["path"]) for r in islice(found, REJECT_FILES)]:
+        write_table(records.rejected(parse(read_lines(spark, files, with_offset=True))), path, REJECTS, mode="append")
+
+
 # ----------------------------------------------------------------------------- text jobs
 
 
@@ -124,6 +145,28 @@ def average_scores(
     return write_sorted_tsv(grades.average_scores(scores), output, ["name", "avg_score"], ["name"])
 
 
+def term_report_cards(
+    spark: SparkSession, input_dir: str, output: str, on_error: str = STRICT, rejects: str | None = None
+) -> str:
+    """Report cards as JSON lines in one output per term (``term=<term>``), best students first.
+
+    The input folder holds one folder per term with one file per subject.
+    """
+    scores = _parsed_lines(spark, input_dir, records.parse_scores, on_error, output, rejects, recursive=True)
+    order = ["term", "place", "name"]
+    cards = grades.term_report_cards(scores).repartitionByRange(*order).sortWithinPartitions(*order)
+    cards.select("term", "place", "name", "avg_score", "subjects").write.partitionBy("term").json(output)
+    return output
+
+
+def archive_log(spark: SparkSession, input_dir: str, archive: str) -> str:
+    """Add all lines of the folder's log files to an archive of few large files per landing day.
+
+    The archive may exist already.  Files that it holds are left out, so a run can be repeated.
+    """
+    return archive_lines(read_lines(spark, input_dir, with_offset=True, with_landed_at=True), archive)
+
+
 def traffic_totals(
     spark: SparkSession, input_dir: str, output: str, on_error: str = STRICT, rejects: str | None = None
 ) -> str:
@@ -222,6 +265,8 @@ JOBS: dict[str, Callable[..., str]] = {
     "distinct_lines": distinct_lines,
     "sort_numbered": sort_numbered,
     "average_scores": average_scores,
+    "term_report_cards": term_report_cards,
+    "archive_log": archive_log,
     "traffic_totals": traffic_totals,
     "traffic_totals_by_area": traffic_totals_by_area,
     "traffic_sorted": traffic_sorted,
@@ -236,6 +281,7 @@ JOBS: dict[str, Callable[..., str]] = {
 PARSING_JOBS = {
     "sort_numbered",
     "average_scores",
+    "term_report_cards",
     "traffic_totals",
     "traffic_totals_by_area",
     "traffic_sorted",

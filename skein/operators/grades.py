@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import base_name
 from skein.functions.unicode import fold_case
+from skein.session import checkpoint_root
 
 
 def truncated_mean(total: str, count: str):
@@ -53,6 +54,32 @@ def term_subject_averages(scores: DataFrame) -> DataFrame:
     )
 
 
+def term_report_cards(scores: DataFrame) -> DataFrame:
+    """``term, name, subjects, avg_score, place``: each student's means of a term, and the place among its students.
+
+    ``subjects`` lists ``(subject, avg_score)`` by subject.  Equal means share a place.  Places
+    come from the number of students with each mean, so a term of any size is never
+    sorted in one task.
+    """
+    checkpoint_root(scores.sparkSession)
+    path = F.col("path")
+    per_subject = scores.groupBy(term_of(path).alias("term"), "name", subject_of(path).alias("subject")).agg(
+        F.sum(F.col("score").cast("bigint")).alias("s"), F.count("score").alias("c")
+    )
+    subject = F.struct("subject", truncated_mean("s", "c").alias("avg_score"))
+    cards = per_subject.groupBy("term", "name").agg(
+        F.sort_array(F.collect_list(subject)).alias("subjects"), F.sum("s").alias("s"), F.sum("c").alias("c")
+    )
+    cards = cards.select("term", "name", "subjects", truncated_mean("s", "c").alias("avg_score")).checkpoint(eager=True)
+    better = Window.partitionBy("term").orderBy(F.desc("avg_score")).rowsBetween(Window.unboundedPreceding, -1)
+    places = (
+        cards.groupBy("term", "avg_score")
+        .agg(F.count(F.lit(1)).alias("students"))
+        .select("term", "avg_score", (F.coalesce(F.sum("students").over(better), F.lit(0)) + 1).alias("place"))
+    )
+    return cards.join(places, ["term", "avg_score"]).select("term", "name", "subjects", "avg_score", "place")
+
+
 def subject_averages(scores: DataFrame) -> DataFrame:
     """``subject, students, grades, avg_score`` per subject across terms.
 

@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from skein.functions.unicode import collapse_white_space, fold_case
 
+# Control characters (U+0000 to U+001F, U+007F to U+009F) other than tab, vertical tab and form feed.
+CONTROL = r"[\x00-\x08\x0A\x0D-\x1F\x7F-\x9F]"
+
+
+def invalid_lines(lines: DataFrame) -> DataFrame:
+    """``path, offset, line`` of lines that are null or hold control characters, each place once.
+
+    Rows equal in (path, offset) are copies.  Only invalid ones are shuffled to merge them.
+    """
+    invalid = lines.filter(F.col("line").isNull() | F.col("line").rlike(CONTROL))
+    return invalid.select("path", "offset", "line").dropDuplicates(["path", "offset"])
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """``line``: each distinct non-null line once, compared byte for byte."""

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import lines as line_ops
-from skein.operators import models, similarity, sketches
+from skein.operators import models, phrases, similarity, sketches, spelling
 from skein.operators import words as word_ops
-from skein.sources.tables import corpus_lines
+from skein.session import scratch_path
+from skein.sources.tables import corpus_lines, intake_lines
 
 # Query terms of the index search report: both must occur in a file, matched exactly.
 SEARCH_TERMS = ("qimois", "mikapo")
 
+# Phrases of the phrase search report, matched word for word.
+SEARCH_PHRASES = ("bevenbe kapoust", "bevenbe bevenbe", "beren nemi vimi h\u00e1ta")
+
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies, tokens split on white space (space, tab, LF, CR, form feed)."""
@@ -136,3 +140,20 @@ def topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten heaviest words of each learned topic."""
     return models.topic_terms(corpus_lines(spark, tables_dir), 10)
+
+
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely misspellings: words one edit away from one that is a hundred times as frequent."""
+    return spelling.spelling_suggestions(word_ops.normalized_word_count(corpus_lines(spark, tables_dir)))
+
+
+def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place of the report's phrases, answered from an index of all word positions saved before."""
+    index = phrases.save_phrase_index(corpus_lines(spark, tables_dir), scratch_path(spark, "phrases"))
+    return phrases.search_phrases(spark, index, SEARCH_PHRASES)
+
+
+def invalid_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null lines and lines with control characters, in the corpus and in newly delivered files."""
+    both = corpus_lines(spark, tables_dir).unionByName(intake_lines(spark, tables_dir))
+    return line_ops.invalid_lines(both)

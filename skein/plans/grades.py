@@ -51,3 +51,8 @@ def top_students(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ambiguous_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names that differ only by case or Unicode composition."""
     return grade_ops.ambiguous_names(_scores(spark, tables_dir))
+
+
+def term_report_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's means per term, in every subject and overall, with the place among the term's students."""
+    return grade_ops.term_report_cards(_scores(spark, tables_dir))

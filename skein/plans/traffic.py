@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skein.operators import models
+from skein.operators import forecast, models, movement
 from skein.operators import traffic as traffic_ops
 from skein.operators.records import (
     LENIENT,
@@ -14,6 +14,8 @@ from skein.operators.records import (
     valid,
     with_area,
 )
+from skein.session import scratch_path
+from skein.sinks.archive import archive_lines, archive_report, read_archive
 from skein.sources.tables import flow_log
 
 
@@ -165,3 +167,40 @@ def reloaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log lines sent twice in a row: equal to the previous line of the same file."""
     return traffic_ops.resent_lines(flow_log(spark, tables_dir))
+
+
+def phone_hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and download volume per phone and UTC hour of the day."""
+    return movement.phone_hour_of_day_profile(_events(spark, tables_dir))
+
+
+def phone_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the phones first seen on a day, how many are active on each later day."""
+    return movement.phone_retention(_events(spark, tables_dir))
+
+
+def access_point_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often phones in use move from one access point to another."""
+    return movement.access_point_moves(_events(spark, tables_dir))
+
+
+def concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most phones in session at each access point at one time, and when."""
+    return movement.concurrent_sessions(_events(spark, tables_dir))
+
+
+def allowance_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each phone uses up its daily allowance of 5,000,000 bytes."""
+    return movement.allowance_alerts(_events(spark, tables_dir))
+
+
+def load_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected lines, phones and volumes of each hour of the coming day, with their likely ranges."""
+    hourly = traffic_ops.hourly_load(_events(spark, tables_dir))
+    return forecast.load_forecast(hourly, ["lines", "phones", "up_flow", "down_flow"])
+
+
+def archive_flow_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, lines and bytes per landing day of a new archive of the log, packed into few large files."""
+    archive = archive_lines(flow_log(spark, tables_dir), scratch_path(spark, "archive"))
+    return archive_report(read_archive(spark, archive))

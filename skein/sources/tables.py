@@ -44,3 +44,8 @@ def grade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intpair_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integer pair lines, ``k [v]``: ``path, offset, line``."""
     return read_table(spark, tables_dir, "intpair_lines")
+
+
+def intake_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of text files delivered for the corpus, not yet checked: ``path, offset, line``."""
+    return read_table(spark, tables_dir, "intake_lines")

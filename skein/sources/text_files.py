@@ -15,6 +15,7 @@ ended by LF.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -34,6 +35,11 @@ def _decoded(path_col):
     return F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
 
 
+def literal_path(path: str) -> str:
+    """``path`` as :func:`read_lines` takes it for a single file: characters of path patterns stand for themselves."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def read_lines(
     spark: SparkSession,
     paths: str | Sequence[str],

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("corpus_lines", "flow_log", "number_lines", "grade_lines", "intpair_lines")
+TABLES = ("corpus_lines", "flow_log", "number_lines", "grade_lines", "intpair_lines", "intake_lines")
 
 
 def duckdb_rows(tables_dir: Path, sql: str) -> tuple[list[str], list[tuple]]:
@@ -30,7 +30,9 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 

@@ -19,7 +19,7 @@ ONE_ROW = {"approx_distinct_words", "approx_flow_quantiles", "number_quantiles",
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-tables")
-    for name in ("corpus_lines", "number_lines", "grade_lines", "intpair_lines"):
+    for name in ("corpus_lines", "number_lines", "grade_lines", "intpair_lines", "intake_lines"):
         spark.createDataFrame([], "path string, offset bigint, line string").write.parquet(str(folder / f"{name}.parquet"))
     spark.createDataFrame([], "path string, offset bigint, line string, landed_at timestamp").write.parquet(
         str(folder / "flow_log.parquet")

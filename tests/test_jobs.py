@@ -12,6 +12,7 @@ import pytest
 
 from skein import jobs
 from skein.operators.records import LENIENT, STRICT
+from skein.sources.text_files import read_lines
 
 
 def make_folder(root: Path, files: dict[str, str]) -> str:
@@ -249,3 +250,44 @@ def test_volumes_past_64_bits_do_not_fail_the_job(spark, scratch):
     huge = "r\t13500000001\tx\tx\tx\tx\t4\t9223372036854775807\t9\n"
     out = jobs.parse_traffic_log(spark, make_folder(scratch, {"1.txt": huge}), str(scratch / "out"))
     assert spark.read.parquet(out).count() == 1
+
+
+def test_report_cards(spark, scratch):
+    sheets = {"spring/math.txt": "ann 9\nbob 4\nann 6 good\ncem 7\n", "spring/art.txt": "bob 10\n", "fall/art.txt": "ann -3\nann -4\n"}
+    for name, text in sheets.items():
+        path = scratch / "grades" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    out = jobs.term_report_cards(spark, str(scratch / "grades"), str(scratch / "out"))
+    cards = {tuple(r) for r in spark.read.json(out).selectExpr("term", "place", "name", "avg_score", "to_json(subjects)").collect()}
+    assert cards == {
+        ("spring", 1, "ann", 7, '[{"avg_score":7,"subject":"math"}]'),
+        ("spring", 1, "bob", 7, '[{"avg_score":10,"subject":"art"},{"avg_score":4,"subject":"math"}]'),
+        ("spring", 1, "cem", 7, '[{"avg_score":7,"subject":"math"}]'),
+        ("fall", 1, "ann", -3, '[{"avg_score":-3,"subject":"art"}]'),
+    }
+    with pytest.raises(FileExistsError):
+        jobs.term_report_cards(spark, str(scratch / "grades"), out)
+    (scratch / "grades/fall/art.txt").write_text("ann\nann 5\n")
+    with pytest.raises(Exception, match="malformed"):
+        jobs.term_report_cards(spark, str(scratch / "grades"), str(scratch / "strict"))
+    jobs.term_report_cards(spark, str(scratch / "grades"), str(scratch / "lenient"), on_error="lenient")
+    assert [r["line"] for r in spark.read.parquet(str(scratch / "lenient_rejects")).collect()] == ["ann"]
+
+
+def test_offsets_only_for_files_with_a_rejected_line(spark, scratch, monkeypatch):
+    files = {"good.txt": "1\n2\n", "bad [1] {a,b} 50%+*.txt": "5\nfive\n", "also good.txt": "7\n"}
+    folder = make_folder(scratch, files)
+    read: list[list[str]] = []
+
+    def recorded(spark, paths, **options):
+        if options.get("with_offset"):
+            read.append(paths)
+        return read_lines(spark, paths, **options)
+
+    monkeypatch.setattr(jobs, "read_lines", recorded)
+    out = jobs.sort_numbered(spark, folder, str(scratch / "out"), on_error=LENIENT)
+    assert read_output(out) == ["1\t1", "2\t2", "3\t5", "4\t7"]
+    assert len(read) == 1 and len(read[0]) == 1 and "good" not in read[0][0]
+    rejects = spark.read.parquet(f"{out}_rejects").collect()
+    assert [(r["path"].rsplit("/", 1)[1], r["offset"], r["line"]) for r in rejects] == [("bad [1] {a,b} 50%+*.txt", 2, "five")]
