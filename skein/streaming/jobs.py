@@ -27,7 +27,6 @@ from skein.operators.traffic import HOUR_MS, utc_hour
 from skein.operators.words import term_file_counts, words
 from skein.sinks.tables import conform
 from skein.streaming.tables import (
-    add_sums,
     own_table,
     read_if_exists,
     read_slot,
@@ -56,7 +55,10 @@ FLOW_TABLE = StructType(
         StructField("landed_at", TimestampType(), True),
     ]
 )
-VOLUMES = ["up_flow", "down_flow", "sum_flow"]
+PHONE = StructType([StructField("phone", StringType(), True)])
+VOLUMES = StructType([StructField("up_flow", LongType(), True), StructField("down_flow", LongType(), True)])
+TERM_FILE = StructType([StructField("word", StringType(), True), StructField("file", StringType(), True)])
+OCCURRENCES = StructType([StructField("n", LongType(), True)])
 REJECTS = StructType(
     [
         StructField("path", StringType(), False),
@@ -190,12 +192,9 @@ def flow_totals_stream(
     source = read_landing(spark, landing, FLOW_LINES, "parquet", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         parsed = parse_traffic_log(batch).persist()
-        deltas = parsed.filter(F.col("reason").isNull()).groupBy("phone").agg(
-            F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"), F.sum("sum_flow").alias("sum_flow")
-        )
-        add_sums(session, totals, deltas, ["phone"], VOLUMES, batch_id)
+        sums = parsed.filter(F.col("reason").isNull()).groupBy("phone").agg(*[F.sum(v).alias(v) for v in VOLUMES.names])
+        write_batch_partition(sums, totals, batch_id)
         write_batch_partition(conform(rejected(parsed), REJECTS), rejects, batch_id)
         parsed.unpersist()
 
@@ -204,7 +203,7 @@ def flow_totals_stream(
 
 def read_flow_totals(spark: SparkSession, totals: str) -> DataFrame:
     """The current ``phone, up_flow, down_flow, sum_flow`` table written by :func:`flow_totals_stream`."""
-    return read_sums(spark, totals, ["phone"], VOLUMES)
+    return read_sums(spark, totals, PHONE, VOLUMES).withColumn("sum_flow", F.col("up_flow") + F.col("down_flow"))
 
 
 # ----------------------------------------------------------------------------- hourly traffic with lateness
@@ -361,7 +360,7 @@ def inverted_index_merge(
         session = batch.sparkSession
         # Read twice (counts, then the file list); a lost block is recomputed from the batch's files.
         fresh = _unseen_rows(session, batch, seen_path, batch_id).persist()
-        add_sums(session, table, term_file_counts(fresh), ["word", "file"], ["n"], batch_id)
+        write_batch_partition(term_file_counts(fresh), table, batch_id)
         _remember(fresh, seen_path, batch_id)
         fresh.unpersist()
 
@@ -370,7 +369,7 @@ def inverted_index_merge(
 
 def read_term_file_counts(spark: SparkSession, table: str) -> DataFrame:
     """The current ``word, file, n`` table written by :func:`inverted_index_merge`."""
-    return read_sums(spark, table, ["word", "file"], ["n"])
+    return read_sums(spark, table, TERM_FILE, OCCURRENCES)
 
 
 def flow_ingest_incremental(
@@ -405,4 +404,4 @@ def flow_ingest_incremental(
 
 def read_flow_table(spark: SparkSession, table: str) -> DataFrame:
     """The typed traffic table written by :func:`flow_ingest_incremental`."""
-    return spark.read.parquet(table).select(*[f.name for f in FLOW_TABLE.fields])
+    return spark.read.schema(FLOW_TABLE).parquet(table)

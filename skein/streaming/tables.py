@@ -6,8 +6,7 @@ earlier attempt.
 
 A table of sums by key is kept the same way: each batch adds a partition with
 the sums of its own rows, so it touches nothing written before, and the reader
-adds up the partitions.  To keep their number low, every :data:`FOLD` partitions
-are added up into one of the next level, which then stands for them.
+adds up the partitions.
 
 State that only the next batch needs (open hours, the frontier) lives in two
 alternating slots, so it never grows with the number of batches.
@@ -20,9 +19,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-#: Partitions of a table of sums that are added up into one of the next level.
-FOLD = 16
+from pyspark.sql.types import StructType
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -63,37 +60,13 @@ def own_table(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} was written from another checkpoint: continue with that one, or name a new table")
 
 
-def _summed(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-
-
-def add_sums(
-    spark: SparkSession, path: str, deltas: DataFrame, keys: Sequence[str], values: Sequence[str], batch_id: int
-) -> None:
-    """Add a batch's ``deltas`` (one row per key) to the summed ``values`` of the table at ``path``.
+def read_sums(spark: SparkSession, path: str, keys: StructType, values: StructType) -> DataFrame:
+    """The partitions of sums below ``path`` added up: ``keys`` and ``values``, one row per key.
 
-    Only new partitions are written.  The same batch again replaces its own.
+    The table is empty as long as no batch had anything to add.
     """
-    write_batch_partition(deltas.select(*keys, *values), f"{path}/level=0", batch_id)
-    level, span = 1, FOLD
-    while (batch_id + 1) % span == 0:
-        below = read_if_exists(spark, f"{path}/level={level - 1}")
-        if below is not None:
-            recent = below.where((F.col("batch") > batch_id - span) & (F.col("batch") <= batch_id))
-            write_batch_partition(_summed(recent, keys, values), f"{path}/level={level}", batch_id)
-        level, span = level + 1, span * FOLD
-
-
-def read_sums(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The table written by :func:`add_sums`, one row per key."""
-    table = spark.read.parquet(path)
-    newest = {r["level"]: r["newest"] for r in table.groupBy("level").agg(F.max("batch").alias("newest")).collect()}
-    current = F.lit(False)
-    for level in newest:
-        # Partitions up to the newest one of a higher level are part of that level.
-        folded = max((n for other, n in newest.items() if other > level), default=-1)
-        current = current | ((F.col("level") == level) & (F.col("batch") > folded))
-    return _summed(table.where(current), keys, values)
+    parts = spark.read.schema(StructType(keys.fields + values.fields)).parquet(path)
+    return parts.groupBy(*keys.names).agg(*[F.sum(v).alias(v) for v in values.names])
 
 
 def write_slot(df: DataFrame, path: str, batch_id: int) -> None:

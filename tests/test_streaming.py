@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skein.streaming import jobs, tables
 
@@ -28,8 +29,8 @@ def run(query):
     assert query.exception() is None
 
 
-def test_sums_replay_adds_nothing_twice_and_folds_keep_totals(spark, scratch, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD", 2)
+def test_sums_replay_adds_nothing_twice(spark, scratch):
+    key, value = (StructType.fromDDL(c) for c in ("k string", "n bigint"))
     table = str(scratch / "totals")
     want: Counter[str] = Counter()
     for batch in range(5):
@@ -37,10 +38,10 @@ def test_sums_replay_adds_nothing_twice_and_folds_keep_totals(spark, scratch, mo
         deltas = spark.createDataFrame(list(counts.items()), "k string, n bigint")
         before = {p: p.stat().st_mtime_ns for p in (scratch / "totals").rglob("*.parquet")}
         for _ in range(1 + batch % 2):  # every other batch again, as after a failure
-            tables.add_sums(spark, table, deltas, ["k"], ["n"], batch)
+            tables.write_batch_partition(deltas, table, batch)
         assert all(p.stat().st_mtime_ns == t for p, t in before.items())  # earlier batches are left alone
         want.update(counts)
-        got = tables.read_sums(spark, table, ["k"], ["n"]).collect()
+        got = tables.read_sums(spark, table, key, value).collect()
         assert sorted((r["k"], r["n"]) for r in got) == sorted(want.items())
 
 
@@ -107,6 +108,28 @@ def test_flow_totals_stream_matches_batch(spark, scratch):
     assert got == {"p": (21, 42, 63), "q": (5, 5, 10)}
 
 
+def test_volumes_of_a_line_may_add_up_past_64_bits(spark, scratch):
+    landing, totals = scratch / "landing", str(scratch / "totals")
+    at, most = dt.datetime(2026, 3, 2, tzinfo=UTC), 2**63 - 1
+    lines = [flow_line(1, "p", most, 1), flow_line(2, "p", -most, 0)]
+    land(spark, [("a.log", i, line, at) for i, line in enumerate(lines)], FLOW, landing)
+    run(jobs.flow_totals_stream(spark, str(landing), totals, str(scratch / "rejects"), str(scratch / "cp")))
+    assert [tuple(r) for r in jobs.read_flow_totals(spark, totals).collect()] == [("p", 0, 1, 1)]
+
+
+def test_tables_are_empty_before_a_valid_line_lands(spark, scratch):
+    landing, at = scratch / "landing", dt.datetime(2026, 3, 2, tzinfo=UTC)
+    land(spark, [("a.log", 0, "broken", at), ("a.log", 7, None, at)], FLOW, landing)
+    totals, table, index = (str(scratch / name) for name in ("totals", "table", "index"))
+    run(jobs.flow_totals_stream(spark, str(landing), totals, str(scratch / "r1"), str(scratch / "c1")))
+    run(jobs.flow_ingest_incremental(spark, str(landing), table, str(scratch / "r2"), str(scratch / "c2")))
+    assert jobs.read_flow_totals(spark, totals).count() == jobs.read_flow_table(spark, table).count() == 0
+    assert spark.read.parquet(str(scratch / "r1")).count() == 2
+    land(spark, [("b.txt", 0, None)], "path string, offset bigint, line string", scratch / "texts")
+    run(jobs.inverted_index_merge(spark, str(scratch / "texts"), index, str(scratch / "c3")))
+    assert jobs.read_term_file_counts(spark, index).count() == 0
+
+
 def test_hourly_traffic_drops_late_lines_and_closes_hours(spark, scratch):
     landing, out, state = scratch / "landing", str(scratch / "hours"), str(scratch / "state")
     hour = 3_600_000
