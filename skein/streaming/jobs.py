@@ -404,4 +404,4 @@ def flow_ingest_incremental(
 
 def read_flow_table(spark: SparkSession, table: str) -> DataFrame:
     """The typed traffic table written by :func:`flow_ingest_incremental`."""
-    return spark.read.schema(FLOW_TABLE).parquet(table)
+    return spark.read.schema(FLOW_TABLE).parquet(table).select(*FLOW_TABLE.names)
