@@ -93,8 +93,8 @@ def set_keys(members: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, keys | (sizes < 15).astype(np.uint64), np.uint64(0)).view(np.int64)
 
 
-def _sized(texts: DataFrame, like: Similarity) -> DataFrame:
-    """``doc_id, n_shingles, key`` of every document."""
+def _sized(documents: DataFrame, like: Similarity) -> DataFrame:
+    """``n_shingles, key`` of every document, in place of its text."""
 
     @F.arrow_udf("n long, key long")
     def measured(column: pa.Array) -> pa.Array:
@@ -107,8 +107,10 @@ def _sized(texts: DataFrame, like: Similarity) -> DataFrame:
             [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(keys))], names=["n", "key"]
         )
 
-    return texts.select("doc_id", measured("text").alias("s")).select(
-        "doc_id", F.col("s.n").alias("n_shingles"), F.nullif("s.key", F.lit(0)).alias("key")
+    return (
+        documents.withColumn("s", measured("text"))
+        .withColumns({"n_shingles": F.col("s.n"), "key": F.nullif("s.key", F.lit(0))})
+        .drop("text", "s")
     )
 
 
@@ -216,10 +218,26 @@ def _starts(members: np.ndarray, sizes: np.ndarray, order: np.ndarray, like: Sim
     return ranked[np.arange(len(members)) - np.repeat(first, sizes) < np.repeat(length, sizes)], length
 
 
+def _holders(members: np.ndarray, owner: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sets by the members they hold, and where the sets of each of ``count`` members start."""
+    order = np.argsort(members, kind="stable")
+    return owner[order], np.searchsorted(members[order], np.arange(count + 1))
+
+
+def _gathered(holders: tuple[np.ndarray, np.ndarray], members: np.ndarray) -> np.ndarray:
+    """All sets that hold one of ``members``, some of them repeatedly."""
+    sets, first = holders
+    length = first[members + 1] - first[members]
+    ends = np.cumsum(length)
+    return sets[np.arange(ends[-1]) + np.repeat(first[members] - ends + length, length)]
+
+
 def links(members: np.ndarray, sizes: np.ndarray, like: Similarity) -> list[tuple[int, int]]:
     """Links that tie every set to all those it can be reached from, as pairs of set numbers.
 
-    Each found set is compared with all that are not found yet.
+    Candidates are looked up by first members under the order by rarity.  With a partner of
+    its size or above, a set shares one of its ``short`` first members; with a smaller one,
+    the partner does.  Pages made from one template differ in these, and so never meet.
     """
     _, members = np.unique(members, return_inverse=True)
     count = np.bincount(members)
@@ -234,19 +252,35 @@ def links(members: np.ndarray, sizes: np.ndarray, like: Similarity) -> list[tupl
         chosen, length = _starts(members, sizes, order, like)
         starts.append((chosen, np.cumsum(length) - length, length))
     first = np.cumsum(sizes) - sizes
+    rarest, begin, length = starts[0]
+    short = sizes + (-2 * like.percent * sizes // (100 + like.percent)) + 1
+    owner = np.repeat(np.arange(len(sizes)), length)
+    in_short = np.arange(len(rarest)) - begin[owner] < short[owner]
     marked = np.zeros(len(count), dtype=bool)
-    waiting = np.arange(len(sizes))
+    waiting = np.ones(len(sizes), dtype=bool)
+    left, indexed = len(sizes), 2 * len(sizes) + 1
     found: list[tuple[int, int]] = []
     reached: list[int] = []
-    while len(waiting) or reached:
+    start = 0
+    while left:
+        if left * 2 < indexed:
+            # Sets that are found leave the lookup, which so gets smaller as the search goes on.
+            still = waiting[owner]
+            all_first = _holders(rarest[still], owner[still], len(count))
+            short_first = _holders(rarest[still & in_short], owner[still & in_short], len(count))
+            indexed = left
         if not reached:
-            reached, waiting = [int(waiting[0])], waiting[1:]
+            start += int(np.argmax(waiting[start:]))
+            reached, waiting[start], left = [start], False, left - 1
         x = reached.pop()
-        near = waiting[(sizes[waiting] * 100 >= like.percent * sizes[x]) & (sizes[x] * 100 >= like.percent * sizes[waiting])]
-        for chosen, begin, length in starts:
-            own = chosen[begin[x] : begin[x] + length[x]]
+        own = rarest[begin[x] : begin[x] + length[x]]
+        met = np.concatenate([_gathered(short_first, own), _gathered(all_first, own[: short[x]])])
+        near = np.unique(met[waiting[met]])
+        near = near[(sizes[near] * 100 >= like.percent * sizes[x]) & (sizes[x] * 100 >= like.percent * sizes[near])]
+        for chosen, at, many in starts[1:]:
+            own = chosen[at[x] : at[x] + many[x]]
             marked[own] = True
-            near = near[_marked(marked, chosen, begin[near], length[near]) > 0] if len(near) else near
+            near = near[_marked(marked, chosen, at[near], many[near]) > 0] if len(near) else near
             marked[own] = False
         if len(near):
             own = members[first[x] : first[x] + sizes[x]]
@@ -256,7 +290,8 @@ def links(members: np.ndarray, sizes: np.ndarray, like: Similarity) -> list[tupl
             near = near[100 * common >= like.percent * (sizes[near] + sizes[x] - common)]
             found += [(x, int(y)) for y in near]
             reached += near.tolist()
-            waiting = waiting[~np.isin(waiting, near, assume_unique=True)]
+            waiting[near] = False
+            left -= len(near)
     return found
 
 
@@ -302,6 +337,21 @@ def _family_links(sets: DataFrame, families: DataFrame, like: Similarity) -> Dat
     return tasks.groupBy("task").applyInArrow(search, "a long, b long")
 
 
+def _classes(documents: DataFrame, like: Similarity) -> DataFrame:
+    """``documents`` (text and any other columns) with ``n_shingles`` and ``class`` in place of the text.
+
+    Rows are of one class if links lead from one to the other; it is null without words.
+    """
+    checkpoint_root(documents.sparkSession)
+    texts = documents.select("text")
+    rows = _sized(documents, like).checkpoint(eager=True)
+    partners = _with_partners(_first_members(texts, like))
+    sets = _packed_sets(texts, like).join(partners, "key", "left_semi").dropDuplicates(["key"]).checkpoint(eager=True)
+    found = _family_links(sets, _families(sets, like), like)
+    classes = connected_components(found, "a", "b").select(F.col("node").alias("key"), "component")
+    return rows.join(classes, "key", "left").withColumn("class", F.coalesce("component", "key")).drop("key", "component")
+
+
 def near_duplicate_groups(
     documents: DataFrame, like: Similarity = Similarity(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -311,17 +361,7 @@ def near_duplicate_groups(
     included.  Texts without words, and null ones, have no shingles and no links; rows
     with equal texts are linked.  A component without any id has a null one.
     """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
-    texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = _sized(texts, like).checkpoint(eager=True)
-    partners = _with_partners(_first_members(texts, like))
-    sets = _packed_sets(texts, like).join(partners, "key", "left_semi").dropDuplicates(["key"]).checkpoint(eager=True)
-    found = _family_links(sets, _families(sets, like), like)
-    classes = connected_components(found, "a", "b").select(F.col("node").alias("key"), "component")
-    placed = rows.join(classes, "key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "key").alias("class")
-    )
+    placed = _classes(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), like)
     lowest = placed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("lowest"))
     return placed.join(lowest, "class", "left").select(
         "doc_id", "n_shingles", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("lowest")).alias("component_id")
@@ -331,11 +371,25 @@ def near_duplicate_groups(
 def keep_one_of_each_group(
     documents: DataFrame, like: Similarity = Similarity(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents with the smallest id of their group, with all their columns.
+    """One document of each group, with all its columns: the one with the smallest id.
 
-    Of rows that repeat an id one is kept, as are documents without an id or any words.
+    Ids need not be unique: different texts with one id each stay or go on their own.  Of
+    rows equal in id and text one stays.  A document without an id stays only if its group
+    has none with one; documents without words all stay.
     """
-    groups = near_duplicate_groups(documents, like, id_col=id_col, text_col=text_col)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    kept = documents.join(dropped, id_col, "left_anti")
-    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(kept.where(F.col(id_col).isNull()))
+    # Rows are told apart by digests, under names longer than any of the documents' own.
+    pad = "_" * max(map(len, documents.columns))
+    row = [f"{pad}a", f"{pad}b"]
+    marked = documents.withColumns({row[0]: F.xxhash64(F.lit(1), id_col, text_col), row[1]: F.xxhash64(F.lit(2), text_col, id_col)})
+    texts = marked.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *row)
+    placed = _classes(texts, like).groupBy("class", *row).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("rows"))
+    placed = placed.checkpoint(eager=True)
+    kept = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *row))
+    kept = placed.where("class is not null").groupBy("class").agg(kept.alias("kept")).select("class", *[f"kept.{r}" for r in row])
+    dropped = placed.where("class is not null").join(kept, ["class", *row], "left_anti")
+    repeated = placed.where("rows > 1")
+    one_each = marked.join(dropped.unionByName(repeated).select(*row), row, "left_anti")
+    if not repeated.isEmpty():
+        again = repeated.join(dropped.select(*row), row, "left_anti")
+        one_each = one_each.unionByName(marked.join(again.select(*row), row, "left_semi").dropDuplicates(row))
+    return one_each.drop(*row)

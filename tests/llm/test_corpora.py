@@ -75,6 +75,26 @@ def test_one_of_each_group_stays(spark, rows):
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_or_have_none(spark):
+    story, other = "one story told in full and at some length", "another text that has no copy at all here"
+    rows = [(1, story), (2, story), (2, other), (None, "a text without an id to go by"), (None, "a text without an id to go by")]
+    rows += [(None, story), (3, "the same row twice"), (3, "the same row twice"), (4, None), (5, None), (5, "")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted({r for r in rows if r not in [(2, story), (None, story)]}, key=repr)
+
+
+def test_pages_from_one_template_are_not_all_compared(monkeypatch):
+    rng = np.random.default_rng(2)
+    template = rng.integers(0, 2**40, 88, dtype=np.uint64)
+    pages = [np.unique(np.append(template, rng.integers(0, 2**40, 12, dtype=np.uint64))) for _ in range(800)]
+    compared = []
+    count = near_duplicates._marked
+    monkeypatch.setattr(near_duplicates, "_marked", lambda *a: compared.append(len(a[3])) or count(*a))
+    sizes = np.array([len(p) for p in pages])
+    assert near_duplicates.links(np.concatenate(pages), sizes, near_duplicates.Similarity()) == []
+    assert sum(compared) < 800
+
+
 def test_pipeline_drops_copies_with_a_fifth_appended(spark, rows):
     rng = random.Random(3)
     words = [f"z{rng.randrange(5000)}" for _ in range(610)]
