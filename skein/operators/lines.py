@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.unicode import collapse_white_space, fold_case
@@ -11,12 +11,17 @@ from skein.functions.unicode import collapse_white_space, fold_case
 CONTROL = r"[\x00-\x08\x0A\x0D-\x1F\x7F-\x9F]"
 
 
+def is_invalid(line: Column) -> Column:
+    """Whether a line is null or holds control characters."""
+    return line.isNull() | line.rlike(CONTROL)
+
+
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """``path, offset, line`` of lines that are null or hold control characters, each place once.
 
     Rows equal in (path, offset) are copies.  Only invalid ones are shuffled to merge them.
     """
-    invalid = lines.filter(F.col("line").isNull() | F.col("line").rlike(CONTROL))
+    invalid = lines.filter(is_invalid(F.col("line")))
     return invalid.select("path", "offset", "line").dropDuplicates(["path", "offset"])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import lines as line_ops
-from skein.operators import models, phrases, similarity, sketches, spelling
+from skein.operators import intake, models, phrases, similarity, sketches, spelling
 from skein.operators import words as word_ops
 from skein.session import scratch_path
 from skein.sources.tables import corpus_lines, intake_lines
@@ -157,3 +157,10 @@ def invalid_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null lines and lines with control characters, in the corpus and in newly delivered files."""
     both = corpus_lines(spark, tables_dir).unionByName(intake_lines(spark, tables_dir))
     return line_ops.invalid_lines(both)
+
+
+def corpus_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, rejected lines and new words of each delivered file, after taking all into a copy of the corpus."""
+    corpus = intake.take_in(corpus_lines(spark, tables_dir), scratch_path(spark, "corpus"), "before", checked=False)
+    intake.take_in(intake_lines(spark, tables_dir), corpus, "delivered")
+    return intake.intake_report(spark, corpus, "delivered")

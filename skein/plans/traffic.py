@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
+from skein.functions.pseudonyms import pseudonym
 from skein.operators import forecast, models, movement
 from skein.operators import traffic as traffic_ops
 from skein.operators.records import (
@@ -204,3 +207,21 @@ def archive_flow_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, lines and bytes per landing day of a new archive of the log, packed into few large files."""
     archive = archive_lines(flow_log(spark, tables_dir), scratch_path(spark, "archive"))
     return archive_report(read_archive(spark, archive))
+
+
+def pseudonymized_flow_log(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Typed log lines, each (path, offset) once, with lasting pseudonyms in place of phone numbers.
+
+    Runs with the same ``secret`` give a phone the same pseudonym.  Without one, a new secret
+    is drawn and forgotten, so pseudonyms hold within the result only.
+    """
+    events = _events(spark, tables_dir).select("path", "offset", "phone", "report_time", "category", "up_flow", "down_flow")
+    return events.dropDuplicates(["path", "offset"]).select(
+        "path",
+        "offset",
+        pseudonym("phone", secret or secrets.token_bytes(32)).alias("phone_id"),
+        events["report_time"].alias("reported_at"),
+        "category",
+        "up_flow",
+        "down_flow",
+    )

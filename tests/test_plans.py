@@ -23,7 +23,9 @@ QUERIES = {
     for name, fn in vars(m).items()
     if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == m.__name__
 }
-VECTORIZED_PYTHON = {"normalized_word_count", "normalized_distinct_lines", "ambiguous_names", "spelling_suggestions"}
+VECTORIZED_PYTHON = {
+    "normalized_word_count", "normalized_distinct_lines", "ambiguous_names", "spelling_suggestions", "pseudonymized_flow_log"
+}
 TOP_K = {"top_words", "top_students"}
 
 
