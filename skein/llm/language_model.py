@@ -5,10 +5,13 @@ class.  Each frequent word is a class of its own; the others share classes by ho
 they are spelled.  A context's vector is the sum of two learned vectors, one per
 word, and a class scores by its product with that vector.
 
+The vectors learn by noise-contrastive estimation: to tell the class that stands in
+a text from classes drawn by their shares alone.  This needs no sum over all classes,
+so a step costs the same however many there are.  Tasks learn from their own texts,
+all of them, and meet in the mean of their vectors after each round.
+
 Scores are normalised.  The exponent of a sum of two products is a product of
 exponents, so one matrix product gives the normaliser of every possible context.
-The vectors are fitted to all training texts: tasks count which classes occur
-together, and these tables of fixed size hold all that the likelihood depends on.
 
 Word counts cover all training texts as well.  Counts of the most frequent words go to every
 task; the other words of a text are joined with the table of counts.
@@ -16,11 +19,14 @@ task; the other words of a text are joined with the table of counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +34,18 @@ from skein.llm.ragged import Words, mix, slices, split_words, sums
 from skein.session import checkpoint_root
 
 #: Classes by spelling, and frequent words that are classes of their own (with the end of a text).
-SPELLED, FREQUENT = 256, 768
+SPELLED, FREQUENT = 256, 3840
 CLASSES = FREQUENT + SPELLED
 #: Words whose counts every task gets, at most.
 SHARED_WORDS = 1_000_000
-#: Triples of independent words added to those of the texts, so that rare pairs aren't taken as certain.
-INDEPENDENT = 10_000
+#: Numbers in a class's vector, apart from its bias.
+SIZE = 24
+#: Words learned from in one step, and classes drawn as noise for each step.
+STEP, NOISE = 512, 64
+#: Rounds of training; each takes its share of every task's texts.
+ROUNDS = 4
+#: How far a step goes at first.
+RATE = 0.2
 #: What is added to each word's count.
 ADDED = 0.1
 #: Key of the end of a text.
@@ -98,6 +110,15 @@ class Vocabulary:
         own = self.frequent[at] == keys
         return np.where(own, self.frequent_class[at], FREQUENT + (keys & (SPELLED - 1)))
 
+    def shares(self) -> np.ndarray:
+        """Share of each class in all training tokens; 0 for classes without a word."""
+        n = np.zeros(CLASSES)
+        seen = np.isin(self.frequent, self.keys)
+        n[self.frequent_class] = ADDED
+        n[self.frequent_class[seen]] += self.counts[np.searchsorted(self.keys, self.frequent[seen])]
+        n[FREQUENT:] = self.mass
+        return n / n.sum()
+
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Summarise word counts in arrays of bounded size."""
@@ -136,84 +157,126 @@ def triples(keys: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> np.n
     return np.stack([earlier, before[: len(own)], own])
 
 
+class Learner:
+    """Vectors of all classes, as the earlier word, as the word before and as the predicted one.
+
+    The three tables lie one below the other.  The last column holds the predicted
+    class's bias, which starts as the logarithm of its share; contexts have a fixed 1 or 0 there.
+    """
+
+    def __init__(self, shares: np.ndarray, seed: int = 5) -> None:
+        rng = np.random.default_rng(seed)
+        self.vectors = rng.normal(0, 0.1, (3 * CLASSES, SIZE + 1)).astype(np.float32)
+        self.vectors[:, SIZE] = np.repeat([0, 1], [CLASSES, 2 * CLASSES])
+        self.log_share = np.log(np.maximum(shares, 1e-20)).astype(np.float32)
+        self.vectors[2 * CLASSES :, SIZE] = self.log_share
+        self.cumulative = np.cumsum(shares)
+        # Mean square of each vector's slopes so far, added up; steps shrink with its root.
+        self.slopes = np.ones(3 * CLASSES, dtype=np.float32)
+        self.place = np.zeros(3 * CLASSES, dtype=np.int64)
+
+    def step(self, found: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        """Learn from some triples; returns the rows of the vectors that changed."""
+        drawn = np.minimum(np.searchsorted(self.cumulative, rng.random(NOISE)), CLASSES - 1)
+        earlier, before, target = found[0], found[1] + CLASSES, found[2] + 2 * CLASSES
+        context = self.vectors[earlier] + self.vectors[before]
+        true, noise = self.vectors[target], self.vectors[drawn + 2 * CLASSES]
+        # Chances that the text's class is taken for noise, and noise for the text's class.
+        missed = _logistic(math.log(NOISE) + self.log_share[found[2]] - np.einsum("ij,ij->i", context, true))[:, None]
+        fooled = _logistic(context @ noise.T - math.log(NOISE) - self.log_share[drawn])
+        on_context = missed * true - fooled @ noise
+        on_context[:, SIZE] = 0
+        rows = np.concatenate((earlier, before, target, drawn + 2 * CLASSES))
+        slopes = np.concatenate((on_context, on_context, missed * context, -fooled.T @ context))
+        # Slopes of one vector are added up at the place where it stands last.
+        places = np.arange(len(rows))
+        self.place[rows] = places
+        last = self.place[rows]
+        cells = last[:, None] * (SIZE + 1) + np.arange(SIZE + 1)
+        total = np.bincount(cells.ravel(), slopes.ravel(), slopes.size).astype(np.float32).reshape(slopes.shape)
+        kept = np.flatnonzero(last == places)
+        total, changed = total[kept], rows[kept]
+        self.slopes[changed] += np.einsum("ij,ij->i", total, total) / (SIZE + 1)
+        self.vectors[changed] += RATE * total / np.sqrt(self.slopes[changed, None])
+        return changed
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(np.minimum(-x, 80)))
+
+
+#: Vectors per message from a task to the mean.
+_BLOCK = 512
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary) -> Learner:
+    """Learn class vectors from the column ``text``, each text once.
+
+    After each round a vector becomes the mean over all tasks that changed it, weighted
+    by the steps in which they did.  Only sums of fixed size reach the driver.
+    """
+    learner = Learner(vocabulary.shares())
+    context = texts.sparkSession.sparkContext
+    words = context.broadcast(vocabulary)
+    numbered = texts.select("text", (F.monotonically_increasing_id() % ROUNDS).alias("round"))
+    for now in range(ROUNDS):
+        shared = context.broadcast(learner)
+
+        def learned(batches: Iterator[pa.RecordBatch], now: int = now, shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+            own, steps = deepcopy(shared.value), np.zeros(3 * CLASSES, dtype=np.float32)
+            rng = np.random.default_rng((now, TaskContext.get().partitionId()))
+            for batch in batches:
+                for part in slices(batch.column(0)):
+                    found = triples(*with_ends(part), words.value)
+                    for i in range(0, found.shape[1], STEP):
+                        steps[own.step(found[:, i : i + STEP], rng)] += 1
+            weighted = np.column_stack((own.vectors, own.slopes, np.ones_like(steps))) * steps[:, None]
+            for i in range(0, len(steps) if steps.any() else 0, _BLOCK):
+                yield pa.record_batch([pa.array([i]), pa.array([weighted[i : i + _BLOCK].tobytes()])], names=["first", "sums"])
+
+        parts = numbered.where(F.col("round") == now).select("text").mapInArrow(learned, "first long, sums binary")
+        merged = parts.repartition(3 * CLASSES // _BLOCK, "first").mapInArrow(_add_up, "first long, sums binary")
+        for row in merged.collect():
+            sums = np.frombuffer(row["sums"], dtype=np.float64).reshape(-1, SIZE + 3)
+            changed = np.flatnonzero(sums[:, -1])
+            mean = sums[changed] / sums[changed, -1:]
+            learner.vectors[row["first"] + changed] = mean[:, : SIZE + 1]
+            learner.slopes[row["first"] + changed] = mean[:, SIZE + 1]
+        shared.destroy()
+    return learner
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for first, sums in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            total[first] = total.get(first, 0.0) + np.frombuffer(sums, dtype=np.float32).astype(np.float64)
+    for first, sums in total.items():
+        yield pa.record_batch([pa.array([first]), pa.array([sums.tobytes()])], names=["first", "sums"])
+
+
 @dataclass(frozen=True)
 class Model:
-    """Log10 scores of a class after either word, and log10 normalisers of all pairs of words."""
+    """Class vectors, and the logarithms of the normalisers of all pairs of words."""
 
-    earlier: np.ndarray
-    before: np.ndarray
+    vectors: np.ndarray
     normaliser: np.ndarray
 
     def log10(self, found: np.ndarray) -> np.ndarray:
         """Log10 probability of the last class of each triple, given the other two."""
         a, b, c = found
-        return self.earlier[a, c].astype(float) + self.before[b, c] - self.normaliser[a, b]
+        context = self.vectors[a] + self.vectors[CLASSES + b]
+        scores = np.einsum("ij,ij->i", context, self.vectors[2 * CLASSES + c])
+        return (scores.astype(float) - self.normaliser[a, b]) / np.log(10)
 
 
-def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often classes occur together in the triples of all texts.
-
-    Three square tables: the earlier word with the predicted one, the word before with
-    the predicted one, and the earlier word with the word before.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(3 * CLASSES**2, dtype=np.int64)
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                a, b, c = triples(*with_ends(part), shared.value)
-                for i, (row, column) in enumerate(((a, c), (b, c), (a, b))):
-                    np.add.at(total, (i * CLASSES + row) * CLASSES + column, 1)
-        cells = np.flatnonzero(total)
-        for i in range(0, len(cells), 100_000):
-            some = cells[i : i + 100_000]
-            yield pa.record_batch([pa.array(some), pa.array(total[some])], names=["cell", "n"])
-
-    cells = texts.select("text").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(3 * CLASSES**2)
-    out[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return out.reshape(3, CLASSES, CLASSES)
-
-
-def train(pairs: np.ndarray, *, size: int = 24, steps: int = 80, rate: float = 0.1, seed: int = 5) -> Model:
-    """Fit class vectors to all triples that ``pairs`` were counted from.
-
-    A triple's score is a sum over two pairs of its classes, and its normaliser depends on
-    the third pair.  So the likelihood of all triples, and its slope, follow from the counts
-    of pairs alone.  Each step follows the slope over the whole training set.
-    """
-    rng = np.random.default_rng(seed)
-    share = pairs[1].sum(axis=0) + 0.5
-    share = share / share.sum()
-    # As if some more triples had been seen in which no word depends on another.
-    pairs = pairs + INDEPENDENT * np.outer(share, share)
-    with_earlier, with_before, contexts = (pairs / pairs[0].sum()).astype(np.float32)
-    tables = [rng.normal(0, 0.1, (CLASSES, size)).astype(np.float32) for _ in range(3)]
-    tables.append(np.log(share).astype(np.float32)[:, None])
-    mean, spread = ([np.zeros_like(t) for t in tables] for _ in range(2))
-    for step in range(1, steps + 1):
-        earlier, before, target, bias = tables
-        first, second = np.exp(earlier @ target.T), np.exp(before @ target.T + bias[:, 0])
-        weight = contexts / (first @ second.T)
-        on_first = with_earlier - first * (weight @ second)
-        on_second = with_before - second * (weight.T @ first)
-        slopes = (
-            on_first @ target,
-            on_second @ target,
-            on_first.T @ earlier + on_second.T @ before,
-            on_second.sum(axis=0)[:, None],
-        )
-        now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-        for table, slope, m, v in zip(tables, slopes, mean, spread, strict=True):
-            m += 0.1 * (slope - m)
-            v += 0.01 * (slope**2 - v)
-            table += now * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    earlier, before, target, bias = tables
-    first, second = earlier @ target.T, before @ target.T + bias[:, 0]
-    total = np.exp(first) @ np.exp(second).T
-    scale = np.float32(np.log(10))
-    return Model(first / scale, second / scale, np.log(total) / scale)
+def normalise(vectors: np.ndarray) -> Model:
+    """Sum the exponents of all classes' scores, for every context at once."""
+    earlier, before, target = vectors.reshape(3, CLASSES, -1)
+    first, second = earlier @ target.T, before @ target.T
+    most = first.max(axis=1, keepdims=True), second.max(axis=1, keepdims=True)
+    total = np.exp(first - most[0]) @ np.exp(second - most[1]).T
+    return Model(vectors, np.log(np.maximum(total, 1e-37)) + most[0] + most[1].T)
 
 
 _PARTS = "row long, n_tokens long, n_known long, base double, model double, key long, times long"
@@ -238,7 +301,7 @@ def score_texts(
     training = rows.where(~F.col("held_out"))
     counts = count_words(training).checkpoint(eager=True)
     vocabulary = build_vocabulary(counts)
-    model = train(count_pairs(training, vocabulary))
+    model = normalise(train(training, vocabulary).vectors)
     shared = spark.sparkContext.broadcast((vocabulary, model))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

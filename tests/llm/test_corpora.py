@@ -122,13 +122,28 @@ def test_likelihoods(spark, rows, monkeypatch):
     assert language_model.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
-def test_language_model_learns_from_all_texts(spark):
-    docs = spark.range(20).select(F.repeat(F.lit("b a c a "), 25_000).alias("text"))
+def test_language_model_tells_contexts_apart(spark):
+    docs = spark.range(20).select(F.repeat(F.lit("b a c a "), 2_000).alias("text"))
     vocabulary = language_model.build_vocabulary(language_model.count_words(docs).checkpoint())
-    pairs = language_model.count_pairs(docs, vocabulary)
-    assert pairs.sum(axis=(1, 2)).tolist() == [vocabulary.tokens] * 3 == [20 * 100_001] * 3
-    a, c, end = vocabulary.classes(np.array([*language_model.with_ends(pa.array(["a c"]))[0]]))
-    assert (pairs[1][a, c], pairs[0][a, a], pairs[2][end, end]) == (20 * 25_000, 20 * 49_999, 20)
+    learner = language_model.train(docs, vocabulary)
+    a, b, c, _ = vocabulary.classes(language_model.with_ends(pa.array(["a b c"]))[0])
+    model = language_model.normalise(learner.vectors)
+    after_b, after_c = 10 ** model.log10(np.array([[b, c], [a, a], [c, c]]))
+    assert after_b > 0.9 and after_c < 0.1
+    # Chances of all classes add up to 1 after any two words.
+    every = np.arange(language_model.CLASSES)
+    for earlier, before in [(a, b), (c, a), (b, b), (language_model.CLASSES - 1, 7)]:
+        found = np.stack([np.full_like(every, earlier), np.full_like(every, before), every])
+        assert (10 ** model.log10(found)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_vectors_come_from_texts_of_all_tasks_and_rounds(spark):
+    words = [f"only{i}" for i in range(16)]
+    docs = spark.createDataFrame([(w,) for w in words], "text string").repartition(3)
+    vocabulary = language_model.build_vocabulary(language_model.count_words(docs).checkpoint())
+    before, after = language_model.Learner(vocabulary.shares()), language_model.train(docs, vocabulary)
+    own = vocabulary.classes(language_model.with_ends(pa.array([" ".join(words)]))[0])
+    assert (before.slopes[2 * language_model.CLASSES + own] < after.slopes[2 * language_model.CLASSES + own]).all()
 
 
 def test_conversations_can_be_read_back(spark):
