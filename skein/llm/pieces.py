@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import Column, SparkSession
@@ -259,12 +260,28 @@ def decode(ids: np.ndarray, first: np.ndarray, pieces: Pieces) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(spelled[at[stays]]))
 
 
+def _id_lists(texts: pa.Array, encoder: Encoder) -> pa.ListArray:
+    ids, sizes = [np.empty(0, np.int32)], [0]
+    for part in slices(texts):
+        found = encoder.encode([text or "" for text in part.to_pylist()])
+        ids.append(np.concatenate([ids[0][:0], *found]))
+        sizes += map(len, found)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(np.concatenate(ids)))
+
+
+def _texts(lists: pa.Array, pieces: Pieces) -> pa.Array:
+    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    first = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    return decode(lists.flatten().to_numpy(zero_copy_only=False), first, pieces)
+
+
 def encode_pieces(spark: SparkSession, text: Column | str, model: str) -> Column:
     """Piece ids of ``text`` under the SentencePiece file ``model``, as ``array<int>``.
 
-    The ids have the highest total log-probability; they can differ from those of a
-    merge-based encoder over the same pieces, but decode to the same text.  Null and
-    empty texts give an empty list.  The file is read once, where the query is built.
+    The ids have the highest total log-probability.  Those of a merge-based encoder over
+    the same pieces differ for most texts, but both decode to the same text.  Null and
+    empty texts give an empty list; equal texts have equal ids.  The file is read once,
+    where the query is built.
     """
     vocabulary = spark.sparkContext.broadcast(load_pieces(model))
 
@@ -272,13 +289,7 @@ def encode_pieces(spark: SparkSession, text: Column | str, model: str) -> Column
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary.value)
         for texts in batches:
-            ids, sizes = [np.empty(0, np.int32)], [0]
-            for part in slices(texts):
-                found = encoder.encode([text or "" for text in part.to_pylist()])
-                ids.append(np.concatenate([ids[0][:0], *found]))
-                sizes += map(len, found)
-            offsets = np.cumsum(sizes, dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+            yield _id_lists(texts, encoder)
 
     return encoded(text)
 
@@ -289,8 +300,28 @@ def decode_pieces(spark: SparkSession, ids: Column | str, model: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        first = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-        return decode(lists.flatten().to_numpy(zero_copy_only=False), first, vocabulary.value).cast(pa.string())
+        return _texts(lists, vocabulary.value).cast(pa.string())
 
     return decoded(ids)
+
+
+def encode_and_check(spark: SparkSession, text: Column | str, model: str) -> Column:
+    """``pieces`` as by ``encode_pieces``, and ``restored``: whether they decode to the same text.
+
+    The ids are decoded in the task that made them, so they travel once.  Null counts as an empty text.
+    """
+    vocabulary = spark.sparkContext.broadcast(load_pieces(model))
+
+    @F.arrow_udf("pieces array<int>, restored boolean")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary.value)
+        for texts in batches:
+            lists, same = [], []
+            for part in slices(texts):
+                lists.append(_id_lists(part, encoder))
+                same.append(pc.equal(_texts(lists[-1], vocabulary.value), part.cast(pa.large_string()).fill_null("")))
+            ids = pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+            equal = pa.concat_arrays(same) if same else pa.array([], pa.bool_())
+            yield pa.StructArray.from_arrays([ids, equal], names=["pieces", "restored"])
+
+    return checked(text)

@@ -15,7 +15,7 @@ from skein.llm.language_model import score_texts
 from skein.llm.licenses import license_scan
 from skein.llm.mixing import mix_sources
 from skein.llm.near_duplicates import near_duplicate_groups
-from skein.llm.pieces import decode_pieces, encode_pieces
+from skein.llm.pieces import encode_and_check
 from skein.llm.ragged import bound_batches
 from skein.llm.token_counts import token_count
 from skein.llm.url_filter import Rule, judge_urls
@@ -127,10 +127,9 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Each document as SentencePiece ids, and whether these decode to the same text."""
-    model = vocabulary("piece_bpe_32k.model")
-    encoded = table(spark, tables, "documents").select("doc_id", "text", encode_pieces(spark, "text", model).alias("pieces"))
-    restored = decode_pieces(spark, "pieces", model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", restored.alias("restored"))
+    coded = encode_and_check(spark, "text", vocabulary("piece_bpe_32k.model"))
+    documents = table(spark, tables, "documents").select("doc_id", coded.alias("coded"))
+    return documents.select("doc_id", F.size("coded.pieces").cast("long").alias("n_pieces"), "coded.pieces", "coded.restored")
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
