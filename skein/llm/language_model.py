@@ -205,7 +205,7 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-x, 80)))
 
 
-#: Vectors per message from a task to the mean.
+#: Vectors handled at a time: in a message from a task to the mean, and in the normalisers.
 _BLOCK = 512
 
 
@@ -271,12 +271,19 @@ class Model:
 
 
 def normalise(vectors: np.ndarray) -> Model:
-    """Sum the exponents of all classes' scores, for every context at once."""
+    """Sum the exponents of all classes' scores for every context, some earlier words at a time."""
     earlier, before, target = vectors.reshape(3, CLASSES, -1)
-    first, second = earlier @ target.T, before @ target.T
-    most = first.max(axis=1, keepdims=True), second.max(axis=1, keepdims=True)
-    total = np.exp(first - most[0]) @ np.exp(second - most[1]).T
-    return Model(vectors, np.log(np.maximum(total, 1e-37)) + most[0] + most[1].T)
+    second = before @ target.T
+    most = second.max(axis=1)
+    second -= most[:, None]
+    np.exp(second, out=second)
+    normaliser = np.empty((CLASSES, CLASSES), dtype=np.float32)
+    for i in range(0, CLASSES, _BLOCK):
+        first = earlier[i : i + _BLOCK] @ target.T
+        top = first.max(axis=1, keepdims=True)
+        total = np.exp(first - top) @ second.T
+        normaliser[i : i + _BLOCK] = np.log(np.maximum(total, 1e-37)) + top + most
+    return Model(vectors, normaliser)
 
 
 _PARTS = "row long, n_tokens long, n_known long, base double, model double, key long, times long"
