@@ -305,9 +305,9 @@ def resent_lines(lines: DataFrame) -> DataFrame:
 
     Rows equal in (path, offset) are copies, so they are merged first; the
     previous line is then found with a window per file, whose size is bounded
-    by the file, not by the log.
+    by the file, not by the log.  Both work on lines spread by file, which move once.
     """
-    distinct_rows = lines.select("path", "offset", "line").dropDuplicates(["path", "offset"])
+    distinct_rows = lines.select("path", "offset", "line").repartition("path").dropDuplicates(["path", "offset"])
     previous = F.lag("line").over(Window.partitionBy("path").orderBy("offset"))
     marked = distinct_rows.withColumn("previous", previous)
     return marked.filter(F.col("line") == F.col("previous")).select("path", "offset", "line")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skein.functions.pseudonyms import pseudonym
 from skein.operators import forecast, models, movement
@@ -91,8 +92,10 @@ def heavy_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flow_dedup_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-phone totals counting each distinct line value once."""
-    distinct_lines = flow_log(spark, tables_dir).select("line").distinct()
-    return traffic_ops.traffic_totals(valid(parse_traffic_log(distinct_lines), LENIENT))
+    # A digest stands for the line, so that whole lines needn't travel.
+    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    distinct_lines = _records(spark, tables_dir).select(digest, "phone", "up_flow", "down_flow").distinct()
+    return traffic_ops.traffic_totals(distinct_lines)
 
 
 def approx_distinct_phones_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,8 +155,8 @@ def usage_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traffic_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage sessions per phone, lines at most thirty minutes apart, each (path, offset) once."""
-    distinct_rows = flow_log(spark, tables_dir).dropDuplicates(["path", "offset"])
-    return traffic_ops.traffic_sessions(valid(parse_traffic_events(distinct_rows), LENIENT))
+    events = _events(spark, tables_dir).select("path", "offset", "phone", "report_ms", "down_flow")
+    return traffic_ops.traffic_sessions(events.dropDuplicates(["path", "offset"]))
 
 
 
