@@ -39,13 +39,13 @@ OVERLAPS = "array<struct<item: int, first_word: int, last_word: int, same_words:
 class Limits:
     """What counts as an overlap.
 
-    ``min_same`` words must agree, or all but a tenth of a shorter benchmark text, and
-    a stretch ends where differing words outweigh agreeing ones by ``penalty`` to one.
+    ``min_same`` words must agree, or all but a tenth of a shorter benchmark text but
+    never fewer than ``shortest_item``, which the shortest mask needs.  A stretch ends where differing words outweigh agreeing ones by ``penalty`` to one.
     """
 
     min_same: int = 13
     penalty: float = 2.0
-    shortest_item: int = 8
+    shortest_item: int = 6
 
 
 @dataclass(frozen=True)

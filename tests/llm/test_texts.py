@@ -138,6 +138,14 @@ def test_overlapping_detections():
     assert [x[0] for x in strongest(found)] == ["high", "beside"]
 
 
+def test_short_benchmark_texts_are_found_whole(spark):
+    items = spark.createDataFrame([(1, "six words make one short question"), (2, "seven words also make one short question")], "item_id int, text string")
+    texts = ["Well: six words make one short question!", "six words make one short answer", "so seven words also make one short question", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_contamination(documents, items).collect()}
+    assert found == {(0, 1), (2, 2)}
+
+
 def test_contamination_survives_replaced_words(spark):
     rng = random.Random(8)
     words = [f"w{rng.randrange(500)}" for _ in range(40)]
