@@ -146,12 +146,14 @@ def similar_clusters(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     many copies of a file add a link each, not one for every two of them.
     """
     checkpoint_root(sets.sparkSession)
+    sets = sets.checkpoint(eager=True)
     digest = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("word")), F.sum(F.xxhash64("word", F.lit(1)).cast("decimal(38,0)"))]
     digests = sets.groupBy("file").agg(*(d.alias(f"d{i}") for i, d in enumerate(digest)))
     lead = digests.groupBy("d0", "d1", "d2").agg(F.min("file").alias("lead"))
     tied = digests.join(lead, ["d0", "d1", "d2"]).select("file", "lead").checkpoint(eager=True)
     leads = tied.where("file = lead").select("file")
-    links = similar_pairs(sets.join(leads, "file", "left_semi"), threshold).select("file_a", "file_b")
+    sketches = file_sketches(sets).join(leads, "file", "left_semi").checkpoint(eager=True)
+    links = _similar_pairs(sets, sketches, threshold).select("file_a", "file_b")
     copies = tied.where("file != lead").select(F.col("lead").alias("file_a"), F.col("file").alias("file_b"))
     return duplicate_clusters(links.unionByName(copies))
 
