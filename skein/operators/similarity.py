@@ -177,20 +177,10 @@ def similar_pairs_approx(sets: DataFrame, min_jaccard: float = 0.7, bands: int =
     and of pairs at 0.13 fewer than one in a thousand is compared.  Compared pairs get
     their exact similarity.
     """
-    # Read for the signatures and for both sides of the comparison.
+    # Read for signatures, sketches and the comparison.
     checkpoint_root(sets.sparkSession)
     sets = sets.checkpoint(eager=True)
-    keyed = min_hash_bands(sets, bands, rows).checkpoint(eager=True)
-    a, b = keyed.alias("a"), keyed.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")))
-        .filter(F.col("a.file") < F.col("b.file"))
-        .select(
-            F.col("a.file").alias("file_a"),
-            F.col("b.file").alias("file_b"),
-            F.col("a.size").alias("size_a"),
-            F.col("b.size").alias("size_b"),
-        )
-        .distinct()
-    )
-    return _verified(candidates, sets, file_sketches(sets).checkpoint(eager=True), Fraction(str(min_jaccard)))
+    sketches = file_sketches(sets).checkpoint(eager=True)
+    keyed = min_hash_bands(sets, bands, rows).drop("size").join(_whole(sketches), "file")
+    t = Fraction(str(min_jaccard))
+    return _verified(_paired(keyed, ["band", "key"], t), sets, sketches, t)
