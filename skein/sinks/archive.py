@@ -27,26 +27,28 @@ def _line_bytes() -> F.Column:
     return F.coalesce(F.octet_length("line"), F.lit(0)) + 1
 
 
-def _write(lines: DataFrame, path: str, mode: str, file_bytes: int) -> None:
-    """Write ``lines`` into as many files per day as their text needs; copies of a line are merged.
+def _placed(lines: DataFrame, file_bytes: int) -> DataFrame:
+    """``lines`` dealt to as many archived files per day as their text needs; copies of a line are merged.
 
     All lines of a source file go to one archived file.  Merging copies needs no further
-    shuffle, since it works on rows that already lie together.
+    shuffle or sort, since it works on rows that already lie together in order; a task
+    holds the text of one archived file once.
     """
     files = F.ceil(F.sum(_line_bytes()) / file_bytes).alias("files")
     placed = lines.join(lines.groupBy("day").agg(files), "day").withColumn("part", F.pmod(F.xxhash64("path"), F.col("files")))
-    (
+    return (
         placed.repartition("day", "part")
+        .sortWithinPartitions("day", "part", "path", "offset")
         .dropDuplicates(["day", "part", "path", "offset"])
-        .sortWithinPartitions("day", "path", "offset")
         .select("path", "offset", "line", "landed_at", "day")
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
     )
 
 
+def _write(lines: DataFrame, path: str, mode: str, file_bytes: int) -> None:
+    placed = _placed(lines, file_bytes)
+    placed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
 def archive_lines(lines: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> str:
     """Add ``lines`` (path, offset, line, landed_at) to the archive in ``path``, which may not exist yet.
 

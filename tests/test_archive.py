@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from skein import jobs
-from skein.sinks.archive import archive_lines, archive_report, pack_archive, read_archive
+from skein.sinks.archive import _placed, archive_lines, archive_report, pack_archive, read_archive
 
 SCHEMA = "path string, offset bigint, line string, landed_at timestamp"
 
@@ -80,3 +80,11 @@ def test_folder_of_files(spark, scratch, archive):
     assert [(Path(p).name, offset, line) for p, offset, line, _ in stored(spark, archive)] == [
         ("a.log", 0, "x"), ("a.log", 2, ""), ("a.log", 3, "y"), ("b.log", 0, "x"),
     ]
+
+
+def test_lines_of_an_archived_file_are_sorted_once(spark):
+    """Each sort holds all lines that a task writes to one file."""
+    schema = "path string, offset bigint, line string, landed_at timestamp, day date"
+    placed = _placed(spark.createDataFrame([], schema), 1 << 30)
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert sum("Sort [day" in step and "offset" in step for step in plan.splitlines()) == 1
