@@ -11,6 +11,16 @@ from skein.functions.unicode import collapse_white_space, fold_case
 CONTROL = r"[\x00-\x08\x0A\x0D-\x1F\x7F-\x9F]"
 
 
+#: Bytes of text in the lines that one task takes.
+TASK_BYTES = 16 << 20
+
+
+def task_count(lines: DataFrame) -> int:
+    """Number of tasks that ``lines`` are worth, so that a task's memory doesn't grow with the input."""
+    size = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+
+
 def is_invalid(line: Column) -> Column:
     """Whether a line is null or holds control characters."""
     return line.isNull() | line.rlike(CONTROL)

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from skein.operators.forecast import load_forecast
+from skein.operators.lines import task_count
 from skein.operators.movement import STAY_MS, access_point_moves, allowance_alerts, concurrent_sessions
 from skein.plans import traffic
 
@@ -62,6 +63,19 @@ def test_most_phones_in_session(events, rows):
     assert got == {p: w for p, w in want.items() if p}
 
 
+def test_sessions_are_ordered_in_as_many_tasks_as_asked(events):
+    few, many = concurrent_sessions(events), concurrent_sessions(events, tasks=37)
+    assert {tuple(r) for r in many.collect()} == {tuple(r) for r in few.collect()}
+    assert many._jdf.queryExecution().executedPlan().toString().count(", 37), REPARTITION_BY_NUM") >= 2
+
+
+def test_tasks_follow_the_text(spark, monkeypatch):
+    monkeypatch.setattr("skein.operators.lines.TASK_BYTES", 10)
+    text = spark.createDataFrame([("é" * 500,), (None,)], "line string")
+    assert task_count(text) == 100
+    assert task_count(text.limit(0)) == spark.sparkContext.defaultParallelism
+
+
 def test_allowances_with_falling_sums_and_large_volumes(events, rows):
     volumes = defaultdict(int)
     for phone, _, at, up, down, _ in set(rows):
