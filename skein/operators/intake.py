@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.text import space_tokens
-from skein.operators.lines import is_invalid
+from skein.operators.lines import is_invalid, task_count
 from skein.sinks.text import exists
 
+#: Lines whose offsets are in the same stretch of a file are counted together.
+STRETCH = 1 << 20
+
 _LINES = "path string, offset bigint, line string, delivery string"
 _WORDS = "word string, path string, n bigint, delivery string"
 
@@ -45,6 +48,19 @@ def _known(paths: DataFrame, corpus: str, delivery: str) -> DataFrame | None:
     return known
 
 
+def count_words(lines: DataFrame, tasks: int) -> DataFrame:
+    """``word, path, n``: occurrences of each word in each file.
+
+    Words are counted by stretches of a file first, then by file, in ``tasks`` tasks each time.
+    """
+    stretch = F.floor(F.col("offset") / STRETCH).alias("stretch")
+    together = lines.select("path", stretch, "line").repartition(tasks, "path", "stretch")
+    words = together.select("path", "stretch", space_tokens("line").alias("words"))
+    words = words.select("path", "stretch", F.explode("words").alias("word"))
+    parts = words.groupBy("path", "stretch", "word").agg(F.count(F.lit(1)).alias("n"))
+    return parts.select("word", "path", "n").repartition(tasks, "word", "path").groupBy("word", "path").agg(F.sum("n").alias("n"))
+
+
 def take_in(lines: DataFrame, corpus: str, delivery: str, *, checked: bool = True) -> str:
     """Add ``lines`` (path, offset, line) to the folder ``corpus`` as the delivery of that name.
 
@@ -58,10 +74,11 @@ def take_in(lines: DataFrame, corpus: str, delivery: str, *, checked: bool = Tru
         rows = rows.join(known, ["path", "offset"], "left_anti")
     rejected = is_invalid(F.col("line")) if checked else F.lit(False)
     _write(rows.filter(rejected).dropDuplicates(["path", "offset"]), corpus, "rejects", delivery)
-    _write(rows.filter(~rejected).dropDuplicates(["path", "offset"]), corpus, "lines", delivery)
+    tasks = task_count(lines)
+    accepted = rows.filter(~rejected).repartition(tasks, "path", "offset")
+    _write(accepted.dropDuplicates(["path", "offset"]), corpus, "lines", delivery)
     taken = read_corpus(spark, corpus, "lines").filter(F.col("delivery") == delivery)
-    words = taken.select("path", space_tokens("line").alias("words")).select("path", F.explode("words").alias("word"))
-    _write(words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("n")), corpus, "words", delivery)
+    _write(count_words(taken, tasks), corpus, "words", delivery)
     return corpus
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from skein.operators.intake import intake_report, read_corpus, take_in
+from skein.operators.intake import STRETCH, count_words, intake_report, read_corpus, take_in
 from skein.plans import traffic
 
 LINES = "path string, offset bigint, line string"
@@ -32,6 +32,13 @@ def test_deliveries_can_be_repeated_in_any_way(spark, scratch):
     assert {tuple(r) for r in intake_report(spark, corpus, "fourth").collect()} == {("a", 1, 0, 3)}
 
 
+def test_words_of_a_long_file_are_counted_in_as_many_tasks_as_asked(spark):
+    rows = [("a", 0, "one two  one"), ("a", STRETCH - 1, "one"), ("a", STRETCH, "two"), ("b", 5 * STRETCH, "one"), ("b", 0, "")]
+    words = count_words(spark.createDataFrame(rows, LINES), 37)
+    assert {tuple(r) for r in words.collect()} == {("one", "a", 3), ("two", "a", 2), ("one", "b", 1)}
+    assert words._jdf.queryExecution().executedPlan().toString().count(", 37), REPARTITION_BY_NUM") >= 2
+
+
 def test_pseudonyms(spark, data_dir):
     # Made-up secrets.
     one, other = b"a secret of the test", b"another secret of it"
