flow_ingest_incremental: read each batch once and remember its lines in few files

Symptom: After the first batch, every batch of the log was scanned twice, and whole lines were shuffled although valid ones are not needed once parsed.
Evidence: Over 0.07 GB in three batches: 11.61 million rows read, 138 MB shuffled, 747 task seconds a GB. The slowest stages wrote merged offsets as one small file per task and part.
Fix: Lines are parsed before copies are dropped, and kept in one cache that also tells which parts of the memory to look up; offsets are gathered by part before they are written, and rows are joined with earlier ones only if some came again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2125 -> 809 s, shuffle 1.47 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 7.71 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 3824 -> 2528 s, shuffle 8.82 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 73.43 -> 46.13 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 2007 -> 766 s, shuffle 1.47 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 7.71 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -15,7 +15,8 @@ checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -339,6 +340,36 @@ def _remember(rows: DataFrame, seen_path: str, batch_id: int) -> None:
     write_batch_partition(_with_path_part(rows.select("path", "offset")), seen_path, batch_id, ["path_part"])
 
 
+@contextmanager
+def _merging_once(session: SparkSession, rows: DataFrame, seen_path: str, batch_id: int) -> Iterator[DataFrame]:
+    """The ``rows`` of a batch not merged before, each (path, offset) once, remembered when the block ends.
+
+    Every merged (path, offset) is remembered, so a file's lines may arrive in any
+    order, spread over any number of batches.
+    """
+    # The batch is read once, into this cache; a lost block is recomputed from the batch's files.
+    rows = rows.dropDuplicates(["path", "offset"]).persist()
+    again = _merged_before(session, rows.select("path", "offset"), seen_path, batch_id).persist()
+    # Mostly nothing was delivered again, and the rows need no join.
+    fresh = rows.join(again, ["path", "offset"], "left_anti") if again.count() else rows
+    yield fresh
+    # Gathered by part, so that a batch adds few files to each and not one for every task.
+    keys = _with_path_part(fresh.select("path", "offset")).hint("rebalance", "path_part")
+    write_batch_partition(keys, seen_path, batch_id, ["path_part"])
+    again.unpersist()
+    rows.unpersist()
+
+
+def _merged_before(session: SparkSession, keys: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """Those of ``keys`` that an earlier batch merged."""
+    seen = read_if_exists(session, seen_path)
+    if seen is None:
+        return keys.limit(0)
+    parts = [r["path_part"] for r in _with_path_part(keys).select("path_part").distinct().collect()]
+    earlier = seen.filter((F.col("batch") < batch_id) & F.col("path_part").isin(parts))
+    return keys.join(earlier, ["path", "offset"], "left_semi")
+
+
 def inverted_index_merge(
     spark: SparkSession,
     landing: str,
@@ -392,12 +423,11 @@ def flow_ingest_incremental(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = _unseen_rows(session, batch, seen_path, batch_id)
-        parsed = parse_traffic_log(fresh).persist()
-        write_batch_partition(conform(parsed.filter(F.col("reason").isNull()), FLOW_TABLE), table, batch_id)
-        write_batch_partition(conform(rejected(parsed), REJECTS), rejects, batch_id)
-        _remember(parsed, seen_path, batch_id)
-        parsed.unpersist()
+        # The text of a valid line isn't needed once it is parsed.
+        parsed = parse_traffic_log(batch).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        with _merging_once(session, parsed, seen_path, batch_id) as fresh:
+            write_batch_partition(conform(fresh.filter(F.col("reason").isNull()), FLOW_TABLE), table, batch_id)
+            write_batch_partition(conform(rejected(fresh), REJECTS), rejects, batch_id)
 
     return _start_merging(source, ingest, table, checkpoint, trigger)
 

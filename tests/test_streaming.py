@@ -198,3 +198,28 @@ def test_lines_that_landed_together_may_come_in_two_batches(spark, scratch):
         land(spark, [("a", i, f"{ms}\t13500000001\tm\t1.1.1.1\th\tc\t1\t5\t6\t200", at)], FLOW, landing)
         run(jobs.hourly_traffic_stream(spark, str(landing), out, state, str(scratch / "cp")))
     assert jobs.read_hourly_traffic(spark, out, state).count() == 2
+
+
+def check_batches_are_read_once(spark, start, schema, waves, landing, seen):
+    """Each batch's files are scanned once, and its lines remembered in a file for each part of the memory."""
+    for wave in waves:
+        land(spark, wave, schema, landing)
+        query = start()
+        run(query)
+        assert sum(p["numInputRows"] for p in query.recentProgress) == len(wave)
+    files = [p.parent for p in Path(seen).rglob("*.parquet")]
+    assert files and len(files) == len(set(files))
+
+
+def test_flow_ingest_reads_each_batch_once(spark, scratch):
+    landing, table, rejects = str(scratch / "landing"), str(scratch / "flow"), str(scratch / "rejects")
+    at = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    waves = [[(name, i, flow_line(i, "p", 1, 2), at) for i in range(50)] for name in ("a.log", "b.log", "a.log")]
+    waves[2].append(("a.log", 50, "broken", at))
+
+    def start():
+        return jobs.flow_ingest_incremental(spark, landing, table, rejects, str(scratch / "cp"))
+
+    check_batches_are_read_once(spark, start, FLOW, waves, landing, f"{table}_seen")
+    assert jobs.read_flow_table(spark, table).count() == 100
+    assert [r["line"] for r in spark.read.parquet(rejects).collect()] == ["broken"]
