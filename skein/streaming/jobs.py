@@ -321,25 +321,6 @@ def _with_path_part(rows: DataFrame) -> DataFrame:
     return rows.withColumn("path_part", F.pmod(F.xxhash64("path"), F.lit(_PATH_PARTS)).cast("int"))
 
 
-def _unseen_rows(session: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` not merged before, each (path, offset) once.
-
-    Every merged (path, offset) is remembered, so a file's lines may arrive in any
-    order, spread over any number of batches.
-    """
-    rows = batch.dropDuplicates(["path", "offset"])
-    seen = read_if_exists(session, seen_path)
-    if seen is None:
-        return rows
-    parts = [r["path_part"] for r in _with_path_part(batch.select("path")).select("path_part").distinct().collect()]
-    earlier = seen.filter((F.col("batch") < batch_id) & F.col("path_part").isin(parts)).select("path", "offset")
-    return rows.join(earlier, ["path", "offset"], "left_anti")
-
-
-def _remember(rows: DataFrame, seen_path: str, batch_id: int) -> None:
-    write_batch_partition(_with_path_part(rows.select("path", "offset")), seen_path, batch_id, ["path_part"])
-
-
 @contextmanager
 def _merging_once(session: SparkSession, rows: DataFrame, seen_path: str, batch_id: int) -> Iterator[DataFrame]:
     """The ``rows`` of a batch not merged before, each (path, offset) once, remembered when the block ends.
@@ -388,12 +369,8 @@ def inverted_index_merge(
     seen_path = f"{table}_seen"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        # Read twice (counts, then the file list); a lost block is recomputed from the batch's files.
-        fresh = _unseen_rows(session, batch, seen_path, batch_id).persist()
-        write_batch_partition(term_file_counts(fresh), table, batch_id)
-        _remember(fresh, seen_path, batch_id)
-        fresh.unpersist()
+        with _merging_once(batch.sparkSession, batch, seen_path, batch_id) as fresh:
+            write_batch_partition(term_file_counts(fresh), table, batch_id)
 
     return _start_merging(source, merge, table, checkpoint, trigger)
 
@@ -422,10 +399,9 @@ def flow_ingest_incremental(
     seen_path = f"{table}_seen"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         # The text of a valid line isn't needed once it is parsed.
         parsed = parse_traffic_log(batch).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-        with _merging_once(session, parsed, seen_path, batch_id) as fresh:
+        with _merging_once(batch.sparkSession, parsed, seen_path, batch_id) as fresh:
             write_batch_partition(conform(fresh.filter(F.col("reason").isNull()), FLOW_TABLE), table, batch_id)
             write_batch_partition(conform(rejected(fresh), REJECTS), rejects, batch_id)
 

@@ -223,3 +223,16 @@ def test_flow_ingest_reads_each_batch_once(spark, scratch):
     check_batches_are_read_once(spark, start, FLOW, waves, landing, f"{table}_seen")
     assert jobs.read_flow_table(spark, table).count() == 100
     assert [r["line"] for r in spark.read.parquet(rejects).collect()] == ["broken"]
+
+
+def test_index_merge_reads_each_batch_once(spark, scratch):
+    landing, index = str(scratch / "landing"), str(scratch / "index")
+    waves = [[(name, i, "x y x") for i in range(50)] for name in ("a.txt", "b.txt", "a.txt")]
+    waves[2] += [("a.txt", 50, "x"), ("a.txt", 50, "x"), ("a.txt", 51, None)]
+
+    def start():
+        return jobs.inverted_index_merge(spark, landing, index, str(scratch / "cp"))
+
+    check_batches_are_read_once(spark, start, "path string, offset bigint, line string", waves, landing, f"{index}_seen")
+    counts = {(r["word"], r["file"]): r["n"] for r in jobs.read_term_file_counts(spark, index).collect()}
+    assert counts == {("x", "a.txt"): 101, ("y", "a.txt"): 50, ("x", "b.txt"): 100, ("y", "b.txt"): 50}
