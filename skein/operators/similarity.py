@@ -115,8 +115,11 @@ def _verified(candidates: DataFrame, sets: DataFrame, sketches: DataFrame, t: Fr
     )
     close = bits.groupBy(*pair).agg(F.sum("bits").alias("bits"))
     close = close.filter(_may_be_similar(F.col("bits"), F.col("size_a"), F.col("size_b"), t)).select(*pair).checkpoint(eager=True)
-    compared = close.select(F.explode(F.array("file_a", "file_b")).alias("file")).distinct()
-    sets = sets.join(compared, "file", "left_semi")
+    # Cached first: Spark then knows the table's size, and if it is small leaves the words of other files in place.
+    compared = close.select(F.explode(F.array("file_a", "file_b")).alias("file")).distinct().persist()
+    compared.count()
+    sets = sets.join(compared, "file", "left_semi").checkpoint(eager=True)
+    compared.unpersist()
     xa, xb = sets.alias("xa"), sets.alias("xb")
     common = (
         close.join(xa, F.col("file_a") == F.col("xa.file"))

@@ -44,3 +44,12 @@ def test_pairs_and_clusters_around_the_threshold(spark):
     clusters = {r["file"]: r["cluster"] for r in similarity.similar_clusters(table).collect()}
     assert set(clusters) == {f for pair in want for f in pair}
     assert all(clusters[a] == clusters[b] for a, b in want)
+
+
+def test_only_words_of_files_with_alike_sketches_are_compared(spark):
+    sets = {f"f{i:02}": {"shared", *(f"w{i}-{j}" for j in range(60))} for i in range(20)}
+    sets["copy"] = sets["f00"] - {"w0-1"}
+    pairs = similarity.similar_pairs(_table(spark, sets))
+    leaves = pairs._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert max(leaves.apply(i).rdd().count() for i in range(leaves.size())) == len(sets["copy"]) + len(sets["f00"])
+    assert [tuple(r) for r in pairs.collect()] == [("copy", "f00", 60 / 61)]
